@@ -3,14 +3,19 @@
 ``REPORTS`` maps each report name to its function of ``(spark, source)``;
 ``ORACLE_SQL`` maps the reports that can be stated in plain SQL to a DuckDB
 statement over views named after the tables.  ``ORDERED`` lists the reports
-whose row order is part of the result.
+whose full row order is part of the result.
 """
 
 from __future__ import annotations
 
+from quayside.plans import ledger, lookups, quality, sales, warehouse
+from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
+from quayside.plans import subquery_reports as sub
+from quayside.streaming import ledger as stream
 
 REPORTS = {
+    # filter, join, paging and rollup reports
     "items_by_name": sel.items_by_name,
     "suppliers_without_orders": sel.suppliers_without_orders,
     "picked_order_calendar": sel.picked_order_calendar,
@@ -29,6 +34,68 @@ REPORTS = {
     "slow_moving_items_all_months": sel.slow_moving_items_all_months,
     "monthly_invoice_sales": sel.monthly_invoice_sales,
     "select_reports_batch": sel.select_reports_batch,
+    # subquery and common-table-expression reports
+    "idle_salespeople": sub.idle_salespeople,
+    "idle_salespeople_derived": sub.idle_salespeople_derived,
+    "item_min_price": sub.item_min_price,
+    "items_with_global_min": sub.items_with_global_min,
+    "top_customers": sub.top_customers,
+    "top_customers_cte": sub.top_customers_cte,
+    "largest_payment_customers": sub.largest_payment_customers,
+    "top_item_supplier_cities": sub.top_item_supplier_cities,
+    "suppliers_of_top_items": sub.suppliers_of_top_items,
+    "large_invoices": sub.large_invoices,
+    "large_picked_invoices": sub.large_picked_invoices,
+    "subquery_reports_batch": sub.subquery_reports_batch,
+    # pivot, unpivot and per-customer top-N reports
+    "monthly_purchase_pivot": rsh.monthly_purchase_pivot,
+    "purchase_order_method_pivot": rsh.purchase_order_method_pivot,
+    "customer_addresses": rsh.customer_addresses,
+    "all_customer_addresses": rsh.all_customer_addresses,
+    "country_codes": rsh.country_codes,
+    "stock_item_attributes": rsh.stock_item_attributes,
+    "top_lines_per_customer": rsh.top_lines_per_customer,
+    "top_products_per_customer": rsh.top_products_per_customer,
+    "reshape_reports_batch": rsh.reshape_reports_batch,
+    # lookups and filters
+    "item_name_equals": lookups.item_name_equals,
+    "delivery_method_in_list": lookups.delivery_method_in_list,
+    "customer_name_contains": lookups.customer_name_contains,
+    "orders_in_date_range": lookups.orders_in_date_range,
+    "unpicked_orders": lookups.unpicked_orders,
+    "order_calendar_labels": lookups.order_calendar_labels,
+    "order_line_amounts": lookups.order_line_amounts,
+    "customers_without_invoices": lookups.customers_without_invoices,
+    "customers_without_invoice_in_month": lookups.customers_without_invoice_in_month,
+    "top_items_per_supplier": lookups.top_items_per_supplier,
+    "invoice_salesperson_lookup": lookups.invoice_salesperson_lookup,
+    "invoice_line_details": lookups.invoice_line_details,
+    "supplier_purchase_order_counts": lookups.supplier_purchase_order_counts,
+    "largest_invoice_lines": lookups.largest_invoice_lines,
+    # invoice and order analytics
+    "invoice_totals": sales.invoice_totals,
+    "invoice_picked_totals": sales.invoice_picked_totals,
+    "invoice_amount_rollup": sales.invoice_amount_rollup,
+    "sales_by_country_month": sales.sales_by_country_month,
+    "salesperson_monthly_sales": sales.salesperson_monthly_sales,
+    "monthly_pick_rate": sales.monthly_pick_rate,
+    "invoice_order_mismatches": sales.invoice_order_mismatches,
+    # ledger
+    "customer_transaction_stats": ledger.customer_transaction_stats,
+    "customers_over_total": ledger.customers_over_total,
+    "customer_balances": ledger.customer_balances,
+    "transaction_page": ledger.transaction_page,
+    "customer_transaction_order_pairs": ledger.customer_transaction_order_pairs,
+    # warehouse
+    "stock_on_hand": warehouse.stock_on_hand,
+    "late_stock_movements": warehouse.late_stock_movements,
+    "distinct_customer_items": warehouse.distinct_customer_items,
+    "approx_distinct_buyers_per_item": warehouse.approx_distinct_buyers_per_item,
+    # data quality
+    "table_checks": quality.table_checks,
+    # streaming
+    "streaming_monthly_totals": stream.streaming_monthly_totals,
+    "streaming_stock_on_hand": stream.streaming_stock_on_hand,
 }
 
 ORACLE_SQL = {
@@ -49,10 +116,62 @@ ORACLE_SQL = {
     "monthly_totals_all_months": sel.MONTHLY_TOTALS_ALL_MONTHS_SQL,
     "slow_moving_items_all_months": sel.SLOW_MOVING_ITEMS_ALL_MONTHS_SQL,
     "monthly_invoice_sales": sel.MONTHLY_INVOICE_SALES_SQL,
+    "idle_salespeople": sub.IDLE_SALESPEOPLE_SQL,
+    "idle_salespeople_derived": sub.IDLE_SALESPEOPLE_DERIVED_SQL,
+    "item_min_price": sub.ITEM_MIN_PRICE_SQL,
+    "items_with_global_min": sub.ITEMS_WITH_GLOBAL_MIN_SQL,
+    "top_customers": sub.TOP_CUSTOMERS_SQL,
+    "top_customers_cte": sub.TOP_CUSTOMERS_CTE_SQL,
+    "largest_payment_customers": sub.LARGEST_PAYMENT_CUSTOMERS_SQL,
+    "top_item_supplier_cities": sub.TOP_ITEM_SUPPLIER_CITIES_SQL,
+    "suppliers_of_top_items": sub.SUPPLIERS_OF_TOP_ITEMS_SQL,
+    "large_invoices": sub.LARGE_INVOICES_SQL,
+    "large_picked_invoices": sub.LARGE_PICKED_INVOICES_SQL,
+    "monthly_purchase_pivot": rsh.MONTHLY_PURCHASE_PIVOT_SQL,
+    "purchase_order_method_pivot": rsh.PURCHASE_ORDER_METHOD_PIVOT_SQL,
+    "customer_addresses": rsh.CUSTOMER_ADDRESSES_SQL,
+    "all_customer_addresses": rsh.ALL_CUSTOMER_ADDRESSES_SQL,
+    "country_codes": rsh.COUNTRY_CODES_SQL,
+    "stock_item_attributes": rsh.STOCK_ITEM_ATTRIBUTES_SQL,
+    "top_lines_per_customer": rsh.TOP_LINES_PER_CUSTOMER_SQL,
+    "top_products_per_customer": rsh.TOP_PRODUCTS_PER_CUSTOMER_SQL,
+    "item_name_equals": lookups.ITEM_NAME_EQUALS_SQL,
+    "delivery_method_in_list": lookups.DELIVERY_METHOD_IN_LIST_SQL,
+    "customer_name_contains": lookups.CUSTOMER_NAME_CONTAINS_SQL,
+    "orders_in_date_range": lookups.ORDERS_IN_DATE_RANGE_SQL,
+    "unpicked_orders": lookups.UNPICKED_ORDERS_SQL,
+    "order_calendar_labels": lookups.ORDER_CALENDAR_LABELS_SQL,
+    "order_line_amounts": lookups.ORDER_LINE_AMOUNTS_SQL,
+    "customers_without_invoices": lookups.CUSTOMERS_WITHOUT_INVOICES_SQL,
+    "customers_without_invoice_in_month": lookups.CUSTOMERS_WITHOUT_INVOICE_IN_MONTH_SQL,
+    "top_items_per_supplier": lookups.TOP_ITEMS_PER_SUPPLIER_SQL,
+    "invoice_salesperson_lookup": lookups.INVOICE_SALESPERSON_LOOKUP_SQL,
+    "invoice_line_details": lookups.INVOICE_LINE_DETAILS_SQL,
+    "supplier_purchase_order_counts": lookups.SUPPLIER_PURCHASE_ORDER_COUNTS_SQL,
+    "largest_invoice_lines": lookups.LARGEST_INVOICE_LINES_SQL,
+    "invoice_totals": sales.INVOICE_TOTALS_SQL,
+    "invoice_picked_totals": sales.INVOICE_PICKED_TOTALS_SQL,
+    "invoice_amount_rollup": sales.INVOICE_AMOUNT_ROLLUP_SQL,
+    "sales_by_country_month": sales.SALES_BY_COUNTRY_MONTH_SQL,
+    "salesperson_monthly_sales": sales.SALESPERSON_MONTHLY_SALES_SQL,
+    "monthly_pick_rate": sales.MONTHLY_PICK_RATE_SQL,
+    "invoice_order_mismatches": sales.INVOICE_ORDER_MISMATCHES_SQL,
+    "customer_transaction_stats": ledger.CUSTOMER_TRANSACTION_STATS_SQL,
+    "customers_over_total": ledger.CUSTOMERS_OVER_TOTAL_SQL,
+    "customer_balances": ledger.CUSTOMER_BALANCES_SQL,
+    "transaction_page": ledger.TRANSACTION_PAGE_SQL,
+    "customer_transaction_order_pairs": ledger.CUSTOMER_TRANSACTION_ORDER_PAIRS_SQL,
+    "stock_on_hand": warehouse.STOCK_ON_HAND_SQL,
+    "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
+    "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,
+    "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,
+    "streaming_stock_on_hand": stream.STREAMING_STOCK_ON_HAND_SQL,
 }
 
 ORDERED = {
     "picked_order_calendar", "picked_order_page", "fully_picked_orders", "latest_sales",
     "monthly_avg_price", "monthly_price_and_totals", "monthly_totals_all_months",
-    "monthly_invoice_sales",
+    "monthly_invoice_sales", "item_min_price", "items_with_global_min", "top_customers",
+    "top_customers_cte", "largest_payment_customers", "large_invoices", "large_picked_invoices",
+    "invoice_amount_rollup", "largest_invoice_lines", "transaction_page",
 }
