@@ -126,3 +126,29 @@ SELECT t.customer_id, count(*) AS pair_count
 FROM customer_transactions t JOIN sales_orders o ON o.customer_id = t.customer_id
 GROUP BY t.customer_id
 """
+
+
+def customer_credit_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers whose ledger balance (each entry once) exceeds their credit limit.
+
+    Customers without a credit limit are not limited and never appear.
+    ``excess`` is the balance above the limit.
+    """
+    t = as_tables(spark, source)
+    balances = customer_balances(spark, t).select("customer_id", "balance")
+    limits = (t.customers.where(F.col("credit_limit").isNotNull())
+              .select("customer_id", "customer_name", "credit_limit"))
+    return (limits.join(balances, "customer_id")
+            .where(F.col("balance") > F.col("credit_limit"))
+            .select("customer_id", "customer_name", "credit_limit", "balance",
+                    (F.col("balance") - F.col("credit_limit")).cast(MONEY_TOTAL).alias("excess")))
+
+
+CUSTOMER_CREDIT_EXPOSURE_SQL = """
+WITH b AS (SELECT customer_id, sum(transaction_amount) AS balance
+           FROM (SELECT DISTINCT * FROM customer_transactions) GROUP BY customer_id)
+SELECT c.customer_id, c.customer_name, c.credit_limit, b.balance,
+       (b.balance - c.credit_limit)::DECIMAL(28,2) AS excess
+FROM customers c JOIN b ON b.customer_id = c.customer_id
+WHERE c.credit_limit IS NOT NULL AND b.balance > c.credit_limit
+"""

@@ -253,3 +253,29 @@ LARGEST_INVOICE_LINES_SQL = """
 SELECT invoice_line_id, invoice_id, stock_item_id, extended_price FROM invoice_lines
 ORDER BY extended_price DESC, invoice_line_id LIMIT 100
 """
+
+
+def overdue_purchase_orders(spark: SparkSession, source: Source,
+                            as_of: str = "2016-05-31") -> DataFrame:
+    """Purchase orders not finalised whose expected delivery date is before ``as_of``.
+
+    Each carries its supplier's name (NULL if the supplier is unknown) and the
+    days it is overdue.  Orders without an expected date are not overdue.
+    """
+    t = as_tables(spark, source)
+    day = dt.date.fromisoformat(as_of)
+    late = (t.purchase_orders
+            .where(~F.col("is_order_finalized") & (F.col("expected_delivery_date") < day))
+            .select("purchase_order_id", "supplier_id", "order_date", "expected_delivery_date"))
+    return (late.join(t.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+            .select("purchase_order_id", "supplier_id", "supplier_name", "order_date",
+                    "expected_delivery_date",
+                    F.datediff(F.lit(day), F.col("expected_delivery_date")).alias("days_overdue")))
+
+
+OVERDUE_PURCHASE_ORDERS_SQL = """
+SELECT p.purchase_order_id, p.supplier_id, s.supplier_name, p.order_date, p.expected_delivery_date,
+       (DATE '2016-05-31' - p.expected_delivery_date)::INTEGER AS days_overdue
+FROM purchase_orders p LEFT JOIN suppliers s ON s.supplier_id = p.supplier_id
+WHERE NOT p.is_order_finalized AND p.expected_delivery_date < DATE '2016-05-31'
+"""

@@ -201,3 +201,36 @@ SELECT * FROM (
   FROM invoices i)
 WHERE invoiced_quantity <> picked_quantity
 """
+
+
+def bill_to_account_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Invoiced value and invoice count per billing account and month, with the account's name.
+
+    Chains are billed at their head office, so this is the view the credit
+    and collections desk works from.  Lines are summed per invoice first.
+    """
+    t = as_tables(spark, source)
+    per_invoice = (t.invoice_lines.groupBy("invoice_id")
+                   .agg(F.sum(line_amount("quantity", "unit_price")).alias("amount")))
+    invoices = t.invoices.select("invoice_id", "bill_to_customer_id", "invoice_date")
+    monthly = calendar_groups(
+        per_invoice.join(invoices, "invoice_id"), "invoice_date",
+        [F.sum("amount").cast(AMOUNT_TOTAL).alias("sales_amount"),
+         F.count_distinct("invoice_id").alias("invoice_count")],
+        extra_keys=["bill_to_customer_id"])
+    names = t.customers.select(F.col("customer_id").alias("bill_to_customer_id"),
+                               F.col("customer_name").alias("account_name"))
+    return (monthly.join(names, "bill_to_customer_id", "left")
+            .select("bill_to_customer_id", "account_name", "year", "month", "sales_amount",
+                    "invoice_count"))
+
+
+BILL_TO_ACCOUNT_SALES_SQL = """
+SELECT i.bill_to_customer_id, c.customer_name AS account_name,
+       year(i.invoice_date)::INTEGER AS year, month(i.invoice_date)::INTEGER AS month,
+       sum(l.quantity * l.unit_price)::DECIMAL(38,2) AS sales_amount,
+       count(DISTINCT i.invoice_id) AS invoice_count
+FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
+LEFT JOIN customers c ON c.customer_id = i.bill_to_customer_id
+GROUP BY 1, 2, 3, 4
+"""

@@ -72,6 +72,7 @@ REPORTS = {
     "invoice_line_details": lookups.invoice_line_details,
     "supplier_purchase_order_counts": lookups.supplier_purchase_order_counts,
     "largest_invoice_lines": lookups.largest_invoice_lines,
+    "overdue_purchase_orders": lookups.overdue_purchase_orders,
     # invoice and order analytics
     "invoice_totals": sales.invoice_totals,
     "invoice_picked_totals": sales.invoice_picked_totals,
@@ -80,12 +81,14 @@ REPORTS = {
     "salesperson_monthly_sales": sales.salesperson_monthly_sales,
     "monthly_pick_rate": sales.monthly_pick_rate,
     "invoice_order_mismatches": sales.invoice_order_mismatches,
+    "bill_to_account_sales": sales.bill_to_account_sales,
     # ledger
     "customer_transaction_stats": ledger.customer_transaction_stats,
     "customers_over_total": ledger.customers_over_total,
     "customer_balances": ledger.customer_balances,
     "transaction_page": ledger.transaction_page,
     "customer_transaction_order_pairs": ledger.customer_transaction_order_pairs,
+    "customer_credit_exposure": ledger.customer_credit_exposure,
     # warehouse
     "stock_on_hand": warehouse.stock_on_hand,
     "late_stock_movements": warehouse.late_stock_movements,
@@ -161,6 +164,9 @@ ORACLE_SQL = {
     "customer_balances": ledger.CUSTOMER_BALANCES_SQL,
     "transaction_page": ledger.TRANSACTION_PAGE_SQL,
     "customer_transaction_order_pairs": ledger.CUSTOMER_TRANSACTION_ORDER_PAIRS_SQL,
+    "overdue_purchase_orders": lookups.OVERDUE_PURCHASE_ORDERS_SQL,
+    "bill_to_account_sales": sales.BILL_TO_ACCOUNT_SALES_SQL,
+    "customer_credit_exposure": ledger.CUSTOMER_CREDIT_EXPOSURE_SQL,
     "stock_on_hand": warehouse.STOCK_ON_HAND_SQL,
     "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
     "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,
