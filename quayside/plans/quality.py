@@ -6,16 +6,19 @@ repeat another row in every column, and the NULL count of each column that
 must never be NULL.  Every check is reported; a non-zero count is a finding
 for the data team, not a failure of the job.
 
-Each table costs one pass: rows are first grouped by all their columns
-(copies collapse inside each task), those groups are grouped again by the key,
-and one final aggregate yields every count at once.
+Identical rows always share their key, so only rows whose key repeats can be
+repeated rows.  Each table therefore costs one narrow pass grouped by key
+(row counts and NULL counts, partially aggregated in every task) and one
+full-width de-duplication of just the rows whose key repeats.  The repeated
+keys are usually few, so that second step filters the table map-side through
+a broadcast instead of shuffling every wide row.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans.select_reports import Source
@@ -23,33 +26,44 @@ from quayside.sources import REQUIRED, TABLE_NAMES, as_tables
 from quayside.sources.schemas import key_column
 
 
-def check_table(df: DataFrame, table: str) -> DataFrame:
-    """The ``(table_name, check_name, value)`` rows for one table."""
+def _checks(table: str, parts: list[tuple[str, Column]], frame: DataFrame) -> DataFrame:
+    entries = F.array(*[F.struct(F.lit(name).alias("check_name"),
+                                 F.coalesce(value, F.lit(0)).cast("bigint").alias("value"))
+                        for name, value in parts])
+    return (frame.select(F.lit(table).alias("table_name"), F.explode(entries).alias("c"))
+            .select("table_name", "c.check_name", "c.value"))
+
+
+def signed_checks(df: DataFrame, table: str) -> DataFrame:
+    """Signed ``(table_name, check_name, value)`` parts for one table; summed per check
+    they give the checks."""
     key = key_column(table)
     required = REQUIRED[table]
-    nulls = {c: F.when(F.col(c).isNull(), F.col("copies")).otherwise(F.lit(0)) for c in required}
-    distinct_rows = (df.groupBy(*df.columns)
-                     .agg(F.count(F.lit(1)).alias("copies")))
-    per_key = (distinct_rows.groupBy(key)
-               .agg(F.sum("copies").alias("copies"),
-                    F.count(F.lit(1)).alias("distinct_rows"),
-                    *[F.sum(expr).alias(f"null_{i}") for i, expr in enumerate(nulls.values())]))
+    per_key = (df.groupBy(key)
+               .agg(F.count(F.lit(1)).alias("copies"),
+                    *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{i}")
+                      for i, c in enumerate(required)]))
     totals = per_key.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.coalesce(F.sum("distinct_rows"), F.lit(0)).alias("distinct_rows"),
-        *[F.coalesce(F.sum(f"null_{i}"), F.lit(0)).alias(f"null_{i}") for i in range(len(required))])
-    checks = [("rows", F.col("rows")),
-              ("repeated_key", F.col("rows") - F.col("distinct_keys")),
-              ("repeated_rows", F.col("rows") - F.col("distinct_rows"))]
-    checks += [(f"null:{c}", F.col(f"null_{i}")) for i, c in enumerate(required)]
-    entries = F.array(*[F.struct(F.lit(name).alias("check_name"),
-                                 value.cast("bigint").alias("value")) for name, value in checks])
-    return totals.select(F.lit(table).alias("table_name"), F.explode(entries).alias("c")).select(
-        "table_name", "c.check_name", "c.value")
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("extra_keyed"),
+        F.sum(F.when(F.col("copies") > 1, F.col("copies"))).alias("in_repeated_keys"),
+        *[F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(required))])
+    repeated_keys = per_key.where(F.col("copies") > 1).select(F.col(key).alias("_key"))
+    repeated_key_rows = df.join(repeated_keys, df[key].eqNullSafe(repeated_keys["_key"]),
+                                "left_semi")
+    distinct_among_repeated = repeated_key_rows.distinct().agg(F.count(F.lit(1)).alias("n"))
+    parts = [("rows", F.col("rows")),
+             ("repeated_key", F.col("extra_keyed")),
+             ("repeated_rows", F.col("in_repeated_keys"))]
+    parts += [(f"null:{c}", F.col(f"null_{i}")) for i, c in enumerate(required)]
+    # repeated_rows = rows sharing a repeated key - distinct rows among them;
+    # the two halves come from different aggregates and are summed per check.
+    return _checks(table, parts, totals).unionAll(
+        _checks(table, [("repeated_rows", -F.col("n"))], distinct_among_repeated))
 
 
 def table_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts, repeated keys, repeated rows and required-column NULLs of all twelve tables."""
     t = as_tables(spark, source)
-    return reduce(DataFrame.unionAll, [check_table(t.table(name), name) for name in TABLE_NAMES])
+    parts = reduce(DataFrame.unionAll, [signed_checks(t.table(name), name) for name in TABLE_NAMES])
+    return parts.groupBy("table_name", "check_name").agg(F.sum("value").cast("bigint").alias("value"))
