@@ -63,3 +63,43 @@ def test_ledger_dedupe_is_partially_aggregated(no_aqe, folder_sf001):
 def test_global_top_n_is_take_ordered(no_aqe, folder_sf001):
     for name in ("top_customers", "largest_invoice_lines", "transaction_page", "picked_order_page"):
         assert "TakeOrderedAndProject" in plan_text(REPORTS[name](no_aqe, folder_sf001)), name
+
+
+def test_hot_customer_partition_is_split_at_run_time(spark):
+    """One customer holds a third of all invoices; with no broadcast allowed the
+    join to customers must be split by adaptive execution, not run in one task."""
+    from pyspark.sql import functions as F
+
+    from quayside.plans import lookups
+    from quayside.sources import Tables
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.enabled": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # generated ids and amounts, made up for the test
+        lines = spark.range(300000).select(
+            F.col("id").alias("invoice_line_id"), (F.col("id") % 100000).alias("invoice_id"),
+            (F.col("id") % 1000).alias("stock_item_id"), F.lit(2).alias("quantity"),
+            F.lit(3.5).cast("decimal(18,2)").alias("unit_price"))
+        invoices = spark.range(100000).select(
+            F.col("id").alias("invoice_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 5000 + 2).alias("customer_id"),
+            F.lit("2015-01-01").cast("date").alias("invoice_date"))
+        customers = spark.range(1, 6000).select(
+            F.col("id").alias("customer_id"), F.concat(F.lit("c"), F.col("id")).alias("customer_name"))
+        t = Tables.of(spark, invoice_lines=lines, invoices=invoices, customers=customers)
+        df = lookups.invoice_line_details(spark, t)
+        assert df._jdf.queryExecution().toRdd().count() == 300000
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
