@@ -26,7 +26,7 @@ from quayside.sources import REQUIRED, TABLE_NAMES, as_tables
 from quayside.sources.schemas import key_column
 
 
-def _checks(table: str, parts: list[tuple[str, Column]], frame: DataFrame) -> DataFrame:
+def _check_rows(table: str, parts: list[tuple[str, Column]], frame: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(name).alias("check_name"),
                                  F.coalesce(value, F.lit(0)).cast("bigint").alias("value"))
                         for name, value in parts])
@@ -58,8 +58,8 @@ def signed_checks(df: DataFrame, table: str) -> DataFrame:
     parts += [(f"null:{c}", F.col(f"null_{i}")) for i, c in enumerate(required)]
     # repeated_rows = rows sharing a repeated key - distinct rows among them;
     # the two halves come from different aggregates and are summed per check.
-    return _checks(table, parts, totals).unionAll(
-        _checks(table, [("repeated_rows", -F.col("n"))], distinct_among_repeated))
+    return _check_rows(table, parts, totals).unionAll(
+        _check_rows(table, [("repeated_rows", -F.col("n"))], distinct_among_repeated))
 
 
 def table_checks(spark: SparkSession, source: Source) -> DataFrame:
