@@ -11,6 +11,8 @@ collapses before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,3 +154,48 @@ SELECT c.customer_id, c.customer_name, c.credit_limit, b.balance,
 FROM customers c JOIN b ON b.customer_id = c.customer_id
 WHERE c.credit_limit IS NOT NULL AND b.balance > c.credit_limit
 """
+
+
+AGE_BUCKETS = (("current_amount", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 61, 90),
+               ("over_90", 91, None))
+
+
+def open_invoice_ageing(spark: SparkSession, source: Source, as_of: str = "2016-05-31") -> DataFrame:
+    """Outstanding balance of each customer's open invoice entries, by age on ``as_of``.
+
+    Open entries are distinct ledger entries with an invoice, not finalised and
+    dated on or before ``as_of``.  Their outstanding balance is summed into
+    buckets by days since the transaction date: 0–30, 31–60, 61–90 and over 90.
+    Customers with no open entry give no row.
+    """
+    ct = as_tables(spark, source).customer_transactions
+    day = dt.date.fromisoformat(as_of)
+    entries = distinct_entries(
+        ct.where(F.col("invoice_id").isNotNull() & ~F.col("is_finalized")
+                 & (F.col("transaction_date") <= day))
+        .select("customer_transaction_id", "customer_id", "transaction_date",
+                "outstanding_balance"),
+        "customer_transactions")
+    age = F.datediff(F.lit(day), F.col("transaction_date"))
+    buckets = []
+    for name, low, high in AGE_BUCKETS:
+        inside = age >= low if high is None else age.between(low, high)
+        buckets.append(F.coalesce(F.sum(F.when(inside, F.col("outstanding_balance"))),
+                                  F.lit(0)).cast(MONEY_TOTAL).alias(name))
+    return (entries.groupBy("customer_id")
+            .agg(*buckets, F.count(F.lit(1)).alias("open_count")))
+
+
+OPEN_INVOICE_AGEING_SQL = """
+SELECT customer_id,
+       coalesce(sum(CASE WHEN age BETWEEN 0 AND 30 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS current_amount,
+       coalesce(sum(CASE WHEN age BETWEEN 31 AND 60 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS days_31_60,
+       coalesce(sum(CASE WHEN age BETWEEN 61 AND 90 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS days_61_90,
+       coalesce(sum(CASE WHEN age >= 91 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS over_90,
+       count(*) AS open_count
+FROM (SELECT DISTINCT customer_transaction_id, customer_id, outstanding_balance,
+             (DATE '2016-05-31' - transaction_date) AS age
+      FROM customer_transactions
+      WHERE invoice_id IS NOT NULL AND NOT is_finalized AND transaction_date <= DATE '2016-05-31')
+GROUP BY customer_id
+"""

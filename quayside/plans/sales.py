@@ -234,3 +234,35 @@ FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
 LEFT JOIN customers c ON c.customer_id = i.bill_to_customer_id
 GROUP BY 1, 2, 3, 4
 """
+
+
+def item_margin_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Extended price, line profit and margin per stock item and invoice month.
+
+    ``margin`` is profit over extended price as a double (NULL when the price
+    total is 0).  Lines are summed per invoice and item first, so the join to
+    invoices moves one row per invoice and item.
+    """
+    t = as_tables(spark, source)
+    per_invoice = (t.invoice_lines.groupBy("invoice_id", "stock_item_id")
+                   .agg(F.sum("extended_price").alias("price"),
+                        F.sum("line_profit").alias("profit"),
+                        F.count(F.lit(1)).alias("lines")))
+    joined = per_invoice.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    return (calendar_groups(joined, "invoice_date",
+                            [F.sum("price").cast("decimal(28,2)").alias("extended_price"),
+                             F.sum("profit").cast("decimal(28,2)").alias("line_profit"),
+                             F.sum("lines").alias("line_count")],
+                            extra_keys=["stock_item_id"])
+            .withColumn("margin", ratio(F.col("line_profit"), F.col("extended_price"))))
+
+
+ITEM_MARGIN_BY_MONTH_SQL = """
+SELECT l.stock_item_id, year(i.invoice_date)::INTEGER AS year, month(i.invoice_date)::INTEGER AS month,
+       sum(l.extended_price)::DECIMAL(28,2) AS extended_price,
+       sum(l.line_profit)::DECIMAL(28,2) AS line_profit, count(*) AS line_count,
+       CASE WHEN sum(l.extended_price) = 0 THEN NULL
+            ELSE sum(l.line_profit)::DOUBLE / sum(l.extended_price)::DOUBLE END AS margin
+FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
+GROUP BY 1, 2, 3
+"""

@@ -82,6 +82,7 @@ REPORTS = {
     "monthly_pick_rate": sales.monthly_pick_rate,
     "invoice_order_mismatches": sales.invoice_order_mismatches,
     "bill_to_account_sales": sales.bill_to_account_sales,
+    "item_margin_by_month": sales.item_margin_by_month,
     # ledger
     "customer_transaction_stats": ledger.customer_transaction_stats,
     "customers_over_total": ledger.customers_over_total,
@@ -89,6 +90,7 @@ REPORTS = {
     "transaction_page": ledger.transaction_page,
     "customer_transaction_order_pairs": ledger.customer_transaction_order_pairs,
     "customer_credit_exposure": ledger.customer_credit_exposure,
+    "open_invoice_ageing": ledger.open_invoice_ageing,
     # warehouse
     "stock_on_hand": warehouse.stock_on_hand,
     "late_stock_movements": warehouse.late_stock_movements,
@@ -167,6 +169,8 @@ ORACLE_SQL = {
     "overdue_purchase_orders": lookups.OVERDUE_PURCHASE_ORDERS_SQL,
     "bill_to_account_sales": sales.BILL_TO_ACCOUNT_SALES_SQL,
     "customer_credit_exposure": ledger.CUSTOMER_CREDIT_EXPOSURE_SQL,
+    "item_margin_by_month": sales.ITEM_MARGIN_BY_MONTH_SQL,
+    "open_invoice_ageing": ledger.OPEN_INVOICE_AGEING_SQL,
     "stock_on_hand": warehouse.STOCK_ON_HAND_SQL,
     "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
     "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,

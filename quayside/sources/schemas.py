@@ -1,8 +1,9 @@
 """Declared schemas of the twelve wholesale tables.
 
 Tables are always read with these schemas rather than inferred ones, so a
-file that drifts from its declared layout fails loudly instead of changing the
-meaning of a report.  ``REQUIRED`` lists, per table, the columns that must
+column stored with another type fails at read time instead of changing the
+meaning of a report, and a missing column reads as NULL, which
+``table_checks`` reports for required columns.  ``REQUIRED`` lists, per table, the columns that must
 never be NULL; ``table_checks`` reports any NULLs found in them.
 """
 
