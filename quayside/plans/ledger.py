@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from quayside.functions import ratio
 from quayside.functions.money import MONEY_TOTAL
 from quayside.operators import distinct_entries, page
-from quayside.plans.select_reports import Source
-from quayside.sources import as_tables
+from quayside.sources import Source, as_tables
 
 
 def customer_transaction_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from quayside.functions import (dmy_text, line_amount, month_name, month_start_text, quarter,
                                 text_contains, text_equals, text_in, year_third)
 from quayside.operators import top_n, top_n_per_group
-from quayside.plans.select_reports import AIR_METHODS, Source
-from quayside.sources import as_tables
+from quayside.plans.select_reports import AIR_METHODS
+from quayside.sources import Source, as_tables
 
 
 def item_name_equals(spark: SparkSession, source: Source, text: str = "Toy animal farm") -> DataFrame:

@@ -21,8 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.select_reports import Source
-from quayside.sources import REQUIRED, TABLE_NAMES, as_tables
+from quayside.sources import REQUIRED, Source, TABLE_NAMES, as_tables
 from quayside.sources.schemas import key_column
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import month_start_text, text_equals, text_starts_with, year_month_text
 from quayside.operators import pivot_count, top_n_per_group, unpivot_values
-from quayside.plans.select_reports import Source
-from quayside.sources import as_tables
+from quayside.sources import Source, as_tables
 
 # Output column label for each branch of the head-office chain, in column order.
 BRANCH_LABELS: dict[str, str] = {

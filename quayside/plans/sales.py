@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from quayside.functions import line_amount, ratio
 from quayside.functions.money import AMOUNT_TOTAL
 from quayside.operators import calendar_groups, calendar_rollup, year_month_order
-from quayside.plans.select_reports import Source
-from quayside.plans.subquery_reports import _invoice_line_totals, _picked_order_totals
-from quayside.sources import Tables, as_tables
+from quayside.plans.common import invoice_amounts, invoice_line_totals, picked_order_totals
+from quayside.sources import Source, as_tables
 
 
 def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice that has lines, with its exact line total and line count."""
     t = as_tables(spark, source)
     return (t.invoices.select("invoice_id", "customer_id", "invoice_date")
-            .join(_invoice_line_totals(t), "invoice_id")
+            .join(invoice_line_totals(t), "invoice_id")
             .select("invoice_id", "customer_id", "invoice_date", "invoice_total", "line_count"))
 
 
@@ -41,7 +40,7 @@ def invoice_picked_totals(spark: SparkSession, source: Source) -> DataFrame:
     and has priced lines."""
     t = as_tables(spark, source)
     return (t.invoices.select("invoice_id", "order_id")
-            .join(_picked_order_totals(t), "order_id", "left")
+            .join(picked_order_totals(t), "order_id", "left")
             .select("invoice_id", "order_id", "picked_total"))
 
 
@@ -55,23 +54,13 @@ FROM invoices i
 """
 
 
-def _invoice_amounts(t: Tables) -> DataFrame:
-    """Per invoice: exact line value, line count and the invoice's header columns."""
-    per_invoice = (t.invoice_lines.groupBy("invoice_id")
-                   .agg(F.sum(line_amount("quantity", "unit_price")).alias("amount"),
-                        F.count(F.lit(1)).alias("lines")))
-    return per_invoice.join(
-        t.invoices.select("invoice_id", "invoice_date", "customer_id", "salesperson_person_id"),
-        "invoice_id")
-
-
 def invoice_amount_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Invoice line value and line count by year, month and salesperson, every rollup level.
 
     Sorted by year, month and salesperson with NULL subtotals first.
     """
     t = as_tables(spark, source)
-    return (calendar_rollup(_invoice_amounts(t), "invoice_date",
+    return (calendar_rollup(invoice_amounts(t), "invoice_date",
                             [F.sum("amount").cast(AMOUNT_TOTAL).alias("amount"),
                              F.sum("lines").alias("line_count")],
                             extra_keys=["salesperson_person_id"])
@@ -97,7 +86,7 @@ def sales_by_country_month(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = as_tables(spark, source)
     per_customer = calendar_groups(
-        _invoice_amounts(t), "invoice_date",
+        invoice_amounts(t), "invoice_date",
         [F.sum("amount").alias("amount"), F.count_distinct("invoice_id").alias("invoices")],
         extra_keys=["customer_id"])
     places = (t.customers.select("customer_id", F.col("delivery_city_id").alias("city_id"))
@@ -123,7 +112,7 @@ def salesperson_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced value and invoice count per salesperson and month, with the name when known."""
     t = as_tables(spark, source)
     monthly = calendar_groups(
-        _invoice_amounts(t), "invoice_date",
+        invoice_amounts(t), "invoice_date",
         [F.sum("amount").cast(AMOUNT_TOTAL).alias("sales_amount"),
          F.count_distinct("invoice_id").alias("invoice_count")],
         extra_keys=["salesperson_person_id"])

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import distinct_entries
-from quayside.plans.select_reports import Source
-from quayside.sources import as_tables
+from quayside.sources import Source, as_tables
 
 
 def stock_on_hand(spark: SparkSession, source: Source) -> DataFrame:

@@ -64,6 +64,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def as_tables(spark: SparkSession, source: str | Tables) -> Tables:
+Source = str | Tables
+"""Where a report reads its tables: a folder of Parquet tables or a ``Tables`` catalog."""
+
+
+def as_tables(spark: SparkSession, source: Source) -> Tables:
     """Accept either a folder of Parquet tables or a ready catalog."""
     return source if isinstance(source, Tables) else Tables(spark, source)

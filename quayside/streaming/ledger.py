@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.money import MONEY_TOTAL
-from quayside.plans.select_reports import Source
 from quayside.session import checkpoint_root
-from quayside.sources import ENTRY_KEYS, SCHEMAS, Tables
+from quayside.sources import ENTRY_KEYS, SCHEMAS, Source, Tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
