@@ -17,7 +17,9 @@ replayed batch harmless.  The functions run all available input
 
 from __future__ import annotations
 
+import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,10 @@ def read_table_stream(spark: SparkSession, folder: str, table: str,
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that owns it."""
+    scheme = urlparse(path).scheme
+    if scheme in ("", "file"):
+        return os.path.isdir(urlparse(path).path if scheme else path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -94,12 +100,17 @@ def _folder(source: Source) -> str:
     return source
 
 
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def streaming_monthly_totals(spark: SparkSession, source: Source, state_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+                             ) -> DataFrame:
     """Monthly ledger totals over distinct entries, kept current as the ledger streams in.
 
     One row per year and month holding an entry: exact sum of the amount and
-    the count of distinct entry ids.
+    the count of distinct entry ids.  A backlog is taken at most
+    ``max_files_per_trigger`` files per micro-batch, so each batch stays bounded.
     """
     _use_rocksdb(spark)
     key = ENTRY_KEYS["customer_transactions"]
@@ -123,7 +134,8 @@ GROUP BY 1, 2
 
 
 def streaming_stock_on_hand(spark: SparkSession, source: Source, state_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+                            ) -> DataFrame:
     """Net stock per item over distinct movements, kept current as movements stream in."""
     _use_rocksdb(spark)
     key = ENTRY_KEYS["stock_item_transactions"]
