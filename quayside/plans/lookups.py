@@ -129,10 +129,16 @@ FROM order_lines
 
 
 def customers_without_invoices(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers never invoiced; being another customer's bill-to does not count."""
+    """Customers never invoiced; being another customer's bill-to does not count.
+
+    Invoiced customer ids are de-duplicated inside each task before the shuffle,
+    so a customer holding a large share of the invoices cannot overload the
+    anti-join (whose right side adaptive execution cannot split).
+    """
     t = as_tables(spark, source)
+    invoiced = t.invoices.select("customer_id").distinct()
     return (t.customers.select("customer_id", "customer_name")
-            .join(t.invoices.select("customer_id"), "customer_id", "left_anti"))
+            .join(invoiced, "customer_id", "left_anti"))
 
 
 CUSTOMERS_WITHOUT_INVOICES_SQL = """
@@ -149,7 +155,7 @@ def customers_without_invoice_in_month(spark: SparkSession, source: Source,
     first = dt.date.fromisoformat(f"{month}-01")
     after = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     in_month = (t.invoices.where((F.col("invoice_date") >= first) & (F.col("invoice_date") < after))
-                .select("customer_id"))
+                .select("customer_id").distinct())
     return (t.customers.select("customer_id", "customer_name")
             .join(in_month, "customer_id", "left_anti"))
 
