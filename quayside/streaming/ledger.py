@@ -9,9 +9,9 @@ count, so no state can be dropped.  State lives in the RocksDB state store
 under a checkpoint in the shared checkpoint folder, so a stopped job restarts
 where it left off without losing or double-counting entries.
 
-Each trigger writes the complete, small result (one row per month or per
-item) to a Parquet table next to the checkpoint; rewriting it whole makes a
-replayed batch harmless.  The functions run all available input
+Each trigger appends the complete, small result (one row per month or per
+item) under its batch id next to the checkpoint; the newest batch is the
+answer, and a replayed batch only repeats identical rows.  The functions run all available input
 (``availableNow``) and return the result table as a batch DataFrame.
 """
 
@@ -23,6 +23,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.money import MONEY_TOTAL
 from quayside.session import checkpoint_root
@@ -70,12 +71,17 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def run_complete(spark: SparkSession, aggregated: DataFrame, state_dir: str) -> DataFrame:
     """Run a streaming aggregate over all available input and return its result table.
 
-    ``state_dir`` holds the checkpoint and the result; reuse it to resume.
+    ``state_dir`` holds the checkpoint and the results; reuse it to resume.
+    Each micro-batch appends its complete result under its own ``batch_id``,
+    so nothing is ever deleted; the newest batch is the current answer.  A
+    batch replayed after a failure writes the same rows again, which the read
+    removes.
     """
-    result_path = f"{state_dir}/result"
+    results = f"{state_dir}/results"
 
-    def write_result(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def write_result(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(results))
 
     query = (aggregated.writeStream.outputMode("complete")
              .foreachBatch(write_result)
@@ -83,9 +89,12 @@ def run_complete(spark: SparkSession, aggregated: DataFrame, state_dir: str) ->
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if not _is_folder(spark, result_path):
+    if not _is_folder(spark, results):
         return spark.createDataFrame([], aggregated.schema)
-    return spark.read.schema(aggregated.schema).parquet(result_path)
+    schema = T.StructType([*aggregated.schema.fields, T.StructField("batch_id", T.LongType())])
+    written = spark.read.schema(schema).parquet(results)
+    newest = written.agg(F.max("batch_id")).scalar()
+    return written.where(F.col("batch_id") == newest).drop("batch_id").distinct()
 
 
 def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
