@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources import REQUIRED, Source, TABLE_NAMES, as_tables
+from quayside.sources import ENTRY_KEYS, REQUIRED, Source, TABLE_NAMES, as_tables
 from quayside.sources.schemas import key_column
 
 
@@ -66,3 +66,40 @@ def table_checks(spark: SparkSession, source: Source) -> DataFrame:
     t = as_tables(spark, source)
     parts = reduce(DataFrame.unionAll, [signed_checks(t.table(name), name) for name in TABLE_NAMES])
     return parts.groupBy("table_name", "check_name").agg(F.sum("value").cast("bigint").alias("value"))
+
+
+def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Ledger entries and stock movements delivered more than once, with their copy counts.
+
+    One row per (table, entry id) whose id appears on more than one row, with
+    ``copies`` and whether all copies are identical in every column.  Ids are
+    counted first in a narrow pass; full rows are compared only for the ids
+    that repeat.
+    """
+    t = as_tables(spark, source)
+    parts = []
+    for table, key in ENTRY_KEYS.items():
+        df = t.table(table)
+        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+                    .where(F.col("copies") > 1)
+                    .select(F.col(key).alias("entry_id"), "copies"))
+        variants = (df.join(repeated, df[key].eqNullSafe(repeated["entry_id"]), "left_semi")
+                    .distinct()
+                    .groupBy(F.col(key).alias("variant_id"))
+                    .agg(F.count(F.lit(1)).alias("variants")))
+        parts.append(repeated.join(variants,
+                                   repeated["entry_id"].eqNullSafe(variants["variant_id"]))
+                     .select(F.lit(table).alias("table_name"), "entry_id", "copies",
+                             (F.col("variants") == 1).alias("identical")))
+    return reduce(DataFrame.unionAll, parts)
+
+
+REPEATED_DELIVERIES_SQL = """
+SELECT 'customer_transactions' AS table_name, customer_transaction_id AS entry_id,
+       count(*) AS copies, count(DISTINCT customer_transactions) = 1 AS identical
+FROM customer_transactions GROUP BY customer_transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stock_item_transactions', stock_item_transaction_id, count(*),
+       count(DISTINCT stock_item_transactions) = 1
+FROM stock_item_transactions GROUP BY stock_item_transaction_id HAVING count(*) > 1
+"""

@@ -83,3 +83,42 @@ def approx_distinct_buyers_per_item(spark: SparkSession, source: Source,
             .groupBy("stock_item_id")
             .agg(F.approx_count_distinct("customer_id", relative_error).cast("double")
                  .alias("buyers_estimate")))
+
+
+def stock_movement_monthly(spark: SparkSession, source: Source) -> DataFrame:
+    """Issued, received and adjusted quantity per stock item and month of occurrence.
+
+    Each movement counts once.  Issues are reported as a positive quantity
+    leaving stock; ``net_quantity`` is the signed sum of all movements.
+    """
+    sit = as_tables(spark, source).stock_item_transactions
+    moves = distinct_entries(sit.select("stock_item_transaction_id", "stock_item_id",
+                                        "transaction_type", "quantity",
+                                        "transaction_occurred_when"),
+                             "stock_item_transactions")
+    kind = F.col("transaction_type")
+    qty = F.col("quantity")
+
+    def total(when):
+        return F.coalesce(F.sum(F.when(when, qty)), F.lit(0)).cast("decimal(28,3)")
+
+    return (moves.groupBy("stock_item_id",
+                          F.year("transaction_occurred_when").alias("year"),
+                          F.month("transaction_occurred_when").alias("month"))
+            .agg((-total(kind == "Stock Issue")).cast("decimal(28,3)").alias("issued_quantity"),
+                 total(kind == "Stock Receipt").alias("received_quantity"),
+                 total(kind == "Stock Adjustment at Stocktake").alias("adjusted_quantity"),
+                 F.sum(qty).cast("decimal(28,3)").alias("net_quantity"),
+                 F.count(F.lit(1)).alias("movement_count")))
+
+
+STOCK_MOVEMENT_MONTHLY_SQL = """
+SELECT stock_item_id, year(transaction_occurred_when)::INTEGER AS year,
+       month(transaction_occurred_when)::INTEGER AS month,
+       (-coalesce(sum(CASE WHEN transaction_type = 'Stock Issue' THEN quantity END), 0))::DECIMAL(28,3) AS issued_quantity,
+       coalesce(sum(CASE WHEN transaction_type = 'Stock Receipt' THEN quantity END), 0)::DECIMAL(28,3) AS received_quantity,
+       coalesce(sum(CASE WHEN transaction_type = 'Stock Adjustment at Stocktake' THEN quantity END), 0)::DECIMAL(28,3) AS adjusted_quantity,
+       sum(quantity)::DECIMAL(28,3) AS net_quantity, count(*) AS movement_count
+FROM (SELECT DISTINCT * FROM stock_item_transactions)
+GROUP BY 1, 2, 3
+"""

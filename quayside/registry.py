@@ -96,8 +96,10 @@ REPORTS = {
     "late_stock_movements": warehouse.late_stock_movements,
     "distinct_customer_items": warehouse.distinct_customer_items,
     "approx_distinct_buyers_per_item": warehouse.approx_distinct_buyers_per_item,
+    "stock_movement_monthly": warehouse.stock_movement_monthly,
     # data quality
     "table_checks": quality.table_checks,
+    "repeated_deliveries": quality.repeated_deliveries,
     # streaming
     "streaming_monthly_totals": stream.streaming_monthly_totals,
     "streaming_stock_on_hand": stream.streaming_stock_on_hand,
@@ -174,6 +176,8 @@ ORACLE_SQL = {
     "stock_on_hand": warehouse.STOCK_ON_HAND_SQL,
     "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
     "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,
+    "stock_movement_monthly": warehouse.STOCK_MOVEMENT_MONTHLY_SQL,
+    "repeated_deliveries": quality.REPEATED_DELIVERIES_SQL,
     "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,
     "streaming_stock_on_hand": stream.STREAMING_STOCK_ON_HAND_SQL,
 }

@@ -233,3 +233,15 @@ def test_top_lines_per_customer_counts(spark):
     rows = rsh.top_lines_per_customer(spark, t).collect()
     assert [r.customer_name for r in rows] == ["One line", "Three equal", "Three equal"]
     assert sorted((r.customer_id, r.order_id) for r in rows) == [(2, 10), (3, 11), (3, 12)]
+
+
+def test_repeated_deliveries_flags_copies_that_differ(spark):
+    from quayside.plans import quality
+
+    ct = frame(spark, "customer_transaction_id long, customer_id long, transaction_amount decimal(18,2)",
+               [(1, 1, Decimal("5.00")), (1, 1, Decimal("5.00")), (2, 1, Decimal("5.00")),
+                (2, 1, Decimal("6.00")), (2, 1, Decimal("6.00")), (3, 2, Decimal("1.00"))])
+    sit = frame(spark, "stock_item_transaction_id long, stock_item_id long", [(9, 1)])
+    t = Tables.of(spark, customer_transactions=ct, stock_item_transactions=sit)
+    got = sorted(tuple(r) for r in quality.repeated_deliveries(spark, t).collect())
+    assert got == [("customer_transactions", 1, 2, True), ("customer_transactions", 2, 3, False)]
