@@ -17,6 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_order(df: DataFrame, order: Sequence[Column | str], ordered: bool = True) -> DataFrame:
+    """``df`` sorted by ``order`` when ``ordered``; unchanged otherwise.
+
+    Reports whose full row order is part of the result take ``ordered`` so that
+    callers who discard the order (such as the batch runs) skip the global
+    sort, which costs a sampling pass and a range shuffle.
+    """
+    return df.orderBy(*order) if ordered else df
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of ``df`` under ``order``."""
     return df.orderBy(*order).limit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import month_start_text, text_equals, text_starts_with, year_month_text
-from quayside.operators import pivot_count, top_n_per_group, unpivot_values
+from quayside.operators import in_order, pivot_count, top_n_per_group, unpivot_values
 from quayside.sources import Source, as_tables
 
 # Output column label for each branch of the head-office chain, in column order.
@@ -167,7 +167,8 @@ UNPIVOT (value FOR attribute IN (brand, size, unit_price, recommended_retail_pri
 """
 
 
-def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2) -> DataFrame:
+def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2,
+                           ordered: bool = True) -> DataFrame:
     """Each customer's ``n`` dearest order lines, sorted by customer name.
 
     Lines rank by unit price descending (NULL last), then order id.  Customers
@@ -179,9 +180,9 @@ def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2) -> D
              .join(t.sales_orders.select("order_id", "customer_id", "order_date"), "order_id"))
     best = top_n_per_group(lines, ["customer_id"], n,
                            [F.col("unit_price").desc_nulls_last(), F.col("order_id")])
-    return (best.join(t.customers.select("customer_id", "customer_name"), "customer_id")
-            .select("customer_id", "customer_name", "order_id", "unit_price", "order_date")
-            .orderBy("customer_name"))
+    rows = (best.join(t.customers.select("customer_id", "customer_name"), "customer_id")
+            .select("customer_id", "customer_name", "order_id", "unit_price", "order_date"))
+    return in_order(rows, ["customer_name"], ordered)
 
 
 TOP_LINES_PER_CUSTOMER_SQL = """
@@ -241,7 +242,7 @@ def reshape_reports(spark: SparkSession, source: Source) -> dict[str, DataFrame]
         "monthly_purchase_pivot": monthly_purchase_pivot(spark, t),
         "customer_addresses": customer_addresses(spark, t),
         "country_codes": country_codes(spark, t),
-        "top_lines_per_customer": top_lines_per_customer(spark, t),
+        "top_lines_per_customer": top_lines_per_customer(spark, t, ordered=False),
     }
 
 
