@@ -41,6 +41,9 @@ def test_ledger_stream_restarts_without_loss_or_double_count(spark, folder_sf001
     _land(landing, "customer_transactions", 3, repeats)
     final = streaming_monthly_totals(spark, landing, state_dir=state, max_files_per_trigger=1)
     same_rows(rows_of(final), run_oracle(STREAMING_MONTHLY_TOTALS_SQL, folder_sf001))
+    state_files = [f for _, _, files in os.walk(os.path.join(state, "checkpoint", "state"))
+                   for f in files]
+    assert any(f.endswith(".sst") for f in state_files), "dedupe state is kept in RocksDB"
 
 
 def test_stock_stream_equals_batch_stock_on_hand(spark, folder_odd, tmp_path):
