@@ -2,8 +2,11 @@
 
     python -m quayside list
     python -m quayside run REPORT FOLDER [--show N] [--out PATH] [--cores N]
+    python -m quayside run-all FOLDER OUT [--only REPORT ...] [--cores N]
 
 ``--out`` writes the result as Parquet; otherwise ``--show`` prints rows.
+``run-all`` writes each report to ``OUT/<report>`` as Parquet and refuses to
+write over an existing result.
 """
 
 from __future__ import annotations
@@ -23,6 +26,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result here as Parquet instead of printing")
     run.add_argument("--cores", type=int, default=8, help="local cores when no master is set")
+    every = sub.add_parser("run-all", help="write every report to its own Parquet folder")
+    every.add_argument("folder", help="folder holding <table>.parquet for each table")
+    every.add_argument("out", help="folder to write <report>/ results into")
+    every.add_argument("--only", nargs="+", choices=sorted(REPORTS), help="reports to run")
+    every.add_argument("--cores", type=int, default=8, help="local cores when no master is set")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -36,6 +44,12 @@ def main(argv: list[str] | None = None) -> None:
 
     active = SparkSession.getActiveSession()
     spark = active or local_session(cores=args.cores)
+    if args.command == "run-all":
+        out = args.out.rstrip("/")
+        for name in args.only or list(REPORTS):
+            REPORTS[name](spark, args.folder).write.mode("errorifexists").parquet(f"{out}/{name}")
+            print(f"wrote {out}/{name}")
+        return
     df = REPORTS[args.report](spark, args.folder)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

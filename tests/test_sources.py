@@ -43,3 +43,10 @@ def test_command_line_lists_and_runs(spark, folder_tiny, tmp_path, capsys):
     out = os.path.join(tmp_path, "country_codes")
     main(["run", "country_codes", folder_tiny, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_writes_every_chosen_report(spark, folder_tiny, tmp_path):
+    out = os.path.join(tmp_path, "results")
+    main(["run-all", folder_tiny, out, "--only", "monthly_totals", "table_checks"])
+    assert sorted(os.listdir(out)) == ["monthly_totals", "table_checks"]
+    assert spark.read.parquet(os.path.join(out, "table_checks")).count() > 0
