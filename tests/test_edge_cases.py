@@ -245,3 +245,23 @@ def test_repeated_deliveries_flags_copies_that_differ(spark):
     t = Tables.of(spark, customer_transactions=ct, stock_item_transactions=sit)
     got = sorted(tuple(r) for r in quality.repeated_deliveries(spark, t).collect())
     assert got == [("customer_transactions", 1, 2, True), ("customer_transactions", 2, 3, False)]
+
+
+def test_one_entry_copied_a_third_of_the_ledger_counts_once(spark):
+    from pyspark.sql import functions as F
+
+    from quayside.plans import ledger
+
+    # generated rows: entry 7 is delivered 200,000 times, 400,000 other entries once
+    copies = spark.range(200000).select(F.lit(7).cast("long").alias("customer_transaction_id"),
+                                        F.lit(1).cast("long").alias("customer_id"))
+    others = spark.range(400000).select((F.col("id") + 100).alias("customer_transaction_id"),
+                                        (F.col("id") % 50 + 2).alias("customer_id"))
+    ct = copies.unionByName(others).select(
+        "*", F.lit(Decimal("2.50")).cast("decimal(18,2)").alias("transaction_amount"),
+        F.lit(D(2015, 1, 1)).alias("transaction_date"), F.lit(True).alias("is_finalized"))
+    t = Tables.of(spark, customer_transactions=ct)
+    got = {r.customer_id: (r.entry_count, r.balance)
+           for r in ledger.customer_balances(spark, t).collect()}
+    assert got[1] == (1, Decimal("2.50"))
+    assert sum(v[0] for v in got.values()) == 400001
