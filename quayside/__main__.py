@@ -1,9 +1,11 @@
 """Command line: list the reports, or run one over a folder of Parquet tables.
 
     python -m quayside list
-    python -m quayside run REPORT FOLDER [--show N] [--out PATH] [--cores N]
+    python -m quayside run REPORT FOLDER [--param NAME=VALUE ...] [--show N] [--out PATH]
     python -m quayside run-all FOLDER OUT [--only REPORT ...] [--cores N]
 
+``--param`` sets a report parameter; its value is read as JSON when it parses
+(``20``, ``2.5``, ``["Air Freight"]``) and as text otherwise (``2015-07-04``).
 ``--out`` writes the result as Parquet; otherwise ``--show`` prints rows.
 ``run-all`` writes each report to ``OUT/<report>`` as Parquet and refuses to
 write over an existing result.
@@ -12,10 +14,25 @@ write over an existing result.
 from __future__ import annotations
 
 import argparse
+import json
 
 from quayside.registry import REPORTS
 
 
+def parse_params(pairs: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` pairs as keyword arguments, values read as JSON when possible."""
+    params: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, text = pair.partition("=")
+        if not sep or not name:
+            raise SystemExit(f"--param needs NAME=VALUE, got {pair!r}")
+        try:
+            params[name] = json.loads(text)
+        except json.JSONDecodeError:
+            params[name] = text
+    return params
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quayside")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -23,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one report")
     run.add_argument("report", choices=sorted(REPORTS))
     run.add_argument("folder", help="folder holding <table>.parquet for each table")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="report parameter, repeatable")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result here as Parquet instead of printing")
     run.add_argument("--cores", type=int, default=8, help="local cores when no master is set")
@@ -50,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
             REPORTS[name](spark, args.folder).write.mode("errorifexists").parquet(f"{out}/{name}")
             print(f"wrote {out}/{name}")
         return
-    df = REPORTS[args.report](spark, args.folder)
+    df = REPORTS[args.report](spark, args.folder, **parse_params(args.param))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

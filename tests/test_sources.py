@@ -50,3 +50,13 @@ def test_command_line_writes_every_chosen_report(spark, folder_tiny, tmp_path):
     main(["run-all", folder_tiny, out, "--only", "monthly_totals", "table_checks"])
     assert sorted(os.listdir(out)) == ["monthly_totals", "table_checks"]
     assert spark.read.parquet(os.path.join(out, "table_checks")).count() > 0
+
+
+def test_command_line_passes_parameters(spark, folder_tiny, tmp_path):
+    from quayside.__main__ import parse_params
+
+    assert parse_params(["n=3", "day=2015-07-04", 'methods=["Air Freight"]']) == {
+        "n": 3, "day": "2015-07-04", "methods": ["Air Freight"]}
+    out = os.path.join(tmp_path, "top")
+    main(["run", "top_customers", folder_tiny, "--param", "n=2", "--out", out])
+    assert spark.read.parquet(out).count() == 2
