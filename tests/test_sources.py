@@ -60,3 +60,11 @@ def test_command_line_passes_parameters(spark, folder_tiny, tmp_path):
     out = os.path.join(tmp_path, "top")
     main(["run", "top_customers", folder_tiny, "--param", "n=2", "--out", out])
     assert spark.read.parquet(out).count() == 2
+
+
+def test_declared_schemas_match_the_stored_files(spark, folder_tiny, folder_odd):
+    for folder in (folder_tiny, folder_odd):
+        for name, schema in SCHEMAS.items():
+            stored = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
+            assert ([(f.name, f.dataType.simpleString()) for f in stored.fields]
+                    == [(f.name, f.dataType.simpleString()) for f in schema.fields]), name
