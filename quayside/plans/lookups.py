@@ -179,11 +179,13 @@ def top_items_per_supplier(spark: SparkSession, source: Source, n: int = 2) -> D
 
 
 TOP_ITEMS_PER_SUPPLIER_SQL = """
-SELECT s.supplier_id, s.supplier_name, g.stock_item_id, g.stock_item_name, g.unit_price
-FROM suppliers s,
-LATERAL (SELECT stock_item_id, stock_item_name, unit_price FROM stock_items i
-         WHERE i.supplier_id = s.supplier_id
-         ORDER BY unit_price DESC NULLS LAST, stock_item_id LIMIT 2) g
+SELECT s.supplier_id, s.supplier_name, best.stock_item_id, best.stock_item_name, best.unit_price
+FROM suppliers s
+JOIN LATERAL (
+  SELECT si.stock_item_id, si.stock_item_name, si.unit_price FROM stock_items si
+  WHERE si.supplier_id = s.supplier_id
+  ORDER BY si.unit_price DESC NULLS LAST, si.stock_item_id
+  LIMIT 2) best ON true
 """
 
 

@@ -96,12 +96,16 @@ def customer_addresses(spark: SparkSession, source: Source,
 
 
 CUSTOMER_ADDRESSES_SQL = """
-SELECT customer_name, address_line
-FROM (SELECT customer_name, delivery_address_line1, delivery_address_line2,
-             postal_address_line1, postal_address_line2
-      FROM customers WHERE starts_with(lower(customer_name), lower('Pellham Toys'))) adres
-UNPIVOT (address_line FOR address IN (delivery_address_line1, delivery_address_line2,
-                                      postal_address_line1, postal_address_line2))
+WITH chosen AS (
+  SELECT * FROM customers WHERE starts_with(lower(customer_name), lower('Pellham Toys')))
+SELECT customer_name, delivery_address_line1 AS address_line FROM chosen
+WHERE delivery_address_line1 IS NOT NULL
+UNION ALL
+SELECT customer_name, delivery_address_line2 FROM chosen WHERE delivery_address_line2 IS NOT NULL
+UNION ALL
+SELECT customer_name, postal_address_line1 FROM chosen WHERE postal_address_line1 IS NOT NULL
+UNION ALL
+SELECT customer_name, postal_address_line2 FROM chosen WHERE postal_address_line2 IS NOT NULL
 """
 
 
@@ -113,11 +117,10 @@ def all_customer_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 ALL_CUSTOMER_ADDRESSES_SQL = """
-SELECT customer_id, address_kind, address_line
-FROM (SELECT customer_id, delivery_address_line1, delivery_address_line2,
-             postal_address_line1, postal_address_line2 FROM customers)
-UNPIVOT (address_line FOR address_kind IN (delivery_address_line1, delivery_address_line2,
-                                           postal_address_line1, postal_address_line2))
+UNPIVOT (SELECT customer_id, delivery_address_line1, delivery_address_line2,
+                postal_address_line1, postal_address_line2 FROM customers)
+ON delivery_address_line1, delivery_address_line2, postal_address_line1, postal_address_line2
+INTO NAME address_kind VALUE address_line
 """
 
 
@@ -138,10 +141,11 @@ def country_codes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 COUNTRY_CODES_SQL = """
-SELECT DISTINCT country_id, country_name, code
-FROM (SELECT country_id, country_name, CAST(iso_alpha3_code AS VARCHAR) AS iso_alpha3_code,
-             CAST(iso_numeric_code AS VARCHAR) AS iso_numeric_code FROM cities)
-UNPIVOT (code FOR code_kind IN (iso_alpha3_code, iso_numeric_code))
+SELECT country_id, country_name, iso_alpha3_code AS code FROM cities
+WHERE iso_alpha3_code IS NOT NULL
+UNION
+SELECT country_id, country_name, CAST(iso_numeric_code AS VARCHAR) FROM cities
+WHERE iso_numeric_code IS NOT NULL
 """
 
 
@@ -159,11 +163,11 @@ def stock_item_attributes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 STOCK_ITEM_ATTRIBUTES_SQL = """
-SELECT stock_item_id, attribute, value
-FROM (SELECT stock_item_id, brand, size, CAST(unit_price AS VARCHAR) AS unit_price,
-             CAST(recommended_retail_price AS VARCHAR) AS recommended_retail_price
-      FROM stock_items)
-UNPIVOT (value FOR attribute IN (brand, size, unit_price, recommended_retail_price))
+UNPIVOT (SELECT stock_item_id, brand, size, CAST(unit_price AS VARCHAR) AS unit_price,
+                CAST(recommended_retail_price AS VARCHAR) AS recommended_retail_price
+         FROM stock_items)
+ON brand, size, unit_price, recommended_retail_price
+INTO NAME attribute VALUE value
 """
 
 
@@ -186,13 +190,15 @@ def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2,
 
 
 TOP_LINES_PER_CUSTOMER_SQL = """
-SELECT f.customer_id, f.customer_name, g.order_id, g.unit_price, g.order_date
-FROM customers f,
-LATERAL (SELECT b.order_id, c.unit_price, b.order_date
-         FROM sales_orders b JOIN order_lines c ON c.order_id = b.order_id
-         WHERE b.customer_id = f.customer_id
-         ORDER BY c.unit_price DESC NULLS LAST, b.order_id LIMIT 2) g
-ORDER BY f.customer_name
+SELECT cu.customer_id, cu.customer_name, best.order_id, best.unit_price, best.order_date
+FROM customers cu
+JOIN LATERAL (
+  SELECT so.order_id, ol.unit_price, so.order_date
+  FROM order_lines ol JOIN sales_orders so USING (order_id)
+  WHERE so.customer_id = cu.customer_id
+  ORDER BY ol.unit_price DESC NULLS LAST, so.order_id
+  LIMIT 2) best ON true
+ORDER BY cu.customer_name
 """
 
 
