@@ -6,7 +6,8 @@
 
 ``--param`` sets a report parameter; its value is read as JSON when it parses
 (``20``, ``2.5``, ``["Air Freight"]``) and as text otherwise (``2015-07-04``).
-``--out`` writes the result as Parquet; otherwise ``--show`` prints rows.
+``--out`` writes the result as Parquet, ``--explain`` prints the physical plan,
+otherwise ``--show`` prints rows.
 ``run-all`` writes each report to ``OUT/<report>`` as Parquet and refuses to
 write over an existing result.
 """
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                      help="report parameter, repeatable")
     run.add_argument("--show", type=int, default=20, help="rows to print")
+    run.add_argument("--explain", action="store_true",
+                     help="print the formatted physical plan instead of running")
     run.add_argument("--out", help="write the result here as Parquet instead of printing")
     run.add_argument("--cores", type=int, default=8, help="local cores when no master is set")
     every = sub.add_parser("run-all", help="write every report to its own Parquet folder")
@@ -70,7 +73,9 @@ def main(argv: list[str] | None = None) -> None:
             print(f"wrote {out}/{name}")
         return
     df = REPORTS[args.report](spark, args.folder, **parse_params(args.param))
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)

@@ -68,3 +68,8 @@ def test_declared_schemas_match_the_stored_files(spark, folder_tiny, folder_odd)
             stored = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
             assert ([(f.name, f.dataType.simpleString()) for f in stored.fields]
                     == [(f.name, f.dataType.simpleString()) for f in schema.fields]), name
+
+
+def test_command_line_explains_a_plan(spark, folder_tiny, capsys):
+    main(["run", "customer_balances", folder_tiny, "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out
