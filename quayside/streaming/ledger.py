@@ -7,7 +7,10 @@ repeated delivery counts once however late it comes, and a streaming aggregate
 keeps the totals.  No watermark is used on purpose: a late row must still
 count, so no state can be dropped.  State lives in the RocksDB state store
 under a checkpoint in the shared checkpoint folder, so a stopped job restarts
-where it left off without losing or double-counting entries.
+where it left off without losing or double-counting entries.  The state is
+split into ``spark.sql.shuffle.partitions`` parts when a job first starts and
+that number is kept in the checkpoint, so set it for the final size of the
+state before the first run.
 
 Each trigger appends the complete, small result (one row per month or per
 item) under its batch id next to the checkpoint; the newest batch is the
