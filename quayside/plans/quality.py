@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources import ENTRY_KEYS, REQUIRED, Source, TABLE_NAMES, as_tables
+from quayside.sources import ENTRY_KEYS, LINKS, REQUIRED, Source, TABLE_NAMES, as_tables
 from quayside.sources.schemas import key_column
 
 
@@ -103,3 +103,44 @@ SELECT 'stock_item_transactions', stock_item_transaction_id, count(*),
        count(DISTINCT stock_item_transactions) = 1
 FROM stock_item_transactions GROUP BY stock_item_transaction_id HAVING count(*) > 1
 """
+
+
+def link_checks(spark: SparkSession, source: Source) -> DataFrame:
+    """For every link between tables, the rows whose non-NULL reference finds no row.
+
+    One row per link: ``orphan_rows`` counts referencing rows and
+    ``orphan_keys`` distinct missing values; both are 0 for a sound link.
+    All links share one plan: references from every link, tagged with the
+    link, are counted per value in one aggregate (a value used by a third of
+    a table costs one row per task), then meet the tagged keys of every
+    parent table in a single anti-join.
+    """
+    t = as_tables(spark, source)
+    tags = ["table_name", "column_name", "parent_table"]
+    refs = reduce(DataFrame.unionAll, [
+        t.table(table).where(F.col(column).isNotNull())
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.lit(parent).alias("parent_table"), F.col(column).alias("ref"))
+        for table, column, parent, _ in LINKS])
+    parents = sorted({(parent, key) for _, _, parent, key in LINKS})
+    keys = reduce(DataFrame.unionAll, [
+        t.table(parent).select(F.lit(parent).alias("parent_table"), F.col(key).alias("ref"))
+        for parent, key in parents]).distinct()
+    missing = (refs.groupBy(*tags, "ref").agg(F.count(F.lit(1)).alias("uses"))
+               .join(keys, ["parent_table", "ref"], "left_anti")
+               .groupBy(*tags)
+               .agg(F.sum("uses").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")))
+    links = spark.createDataFrame([link[:3] for link in LINKS], "table_name string, "
+                                  "column_name string, parent_table string")
+    return (links.join(missing, tags, "left")
+            .select(*tags,
+                    F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+                    F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys")))
+
+
+LINK_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, "
+    f"count(*) AS orphan_rows, count(DISTINCT c.{column}) AS orphan_keys "
+    f"FROM {table} c WHERE c.{column} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = c.{column})"
+    for table, column, parent, parent_key in LINKS)

@@ -100,6 +100,7 @@ REPORTS = {
     # data quality
     "table_checks": quality.table_checks,
     "repeated_deliveries": quality.repeated_deliveries,
+    "link_checks": quality.link_checks,
     # streaming
     "streaming_monthly_totals": stream.streaming_monthly_totals,
     "streaming_stock_on_hand": stream.streaming_stock_on_hand,
@@ -178,6 +179,7 @@ ORACLE_SQL = {
     "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,
     "stock_movement_monthly": warehouse.STOCK_MOVEMENT_MONTHLY_SQL,
     "repeated_deliveries": quality.REPEATED_DELIVERIES_SQL,
+    "link_checks": quality.LINK_CHECKS_SQL,
     "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,
     "streaming_stock_on_hand": stream.STREAMING_STOCK_ON_HAND_SQL,
 }

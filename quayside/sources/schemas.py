@@ -153,3 +153,37 @@ TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 def key_column(table: str) -> str:
     """The identifying first column of a table."""
     return SCHEMAS[table].fields[0].name
+
+# Links between tables as (table, column, parent table, parent key).  They are
+# not enforced: a reference may find no row, which ``link_checks`` reports.
+LINKS: tuple[tuple[str, str, str, str], ...] = (
+    ("customers", "bill_to_customer_id", "customers", "customer_id"),
+    ("customers", "primary_contact_person_id", "people", "person_id"),
+    ("customers", "delivery_city_id", "cities", "city_id"),
+    ("suppliers", "primary_contact_person_id", "people", "person_id"),
+    ("suppliers", "delivery_city_id", "cities", "city_id"),
+    ("stock_items", "supplier_id", "suppliers", "supplier_id"),
+    ("sales_orders", "customer_id", "customers", "customer_id"),
+    ("sales_orders", "salesperson_person_id", "people", "person_id"),
+    ("sales_orders", "picked_by_person_id", "people", "person_id"),
+    ("sales_orders", "contact_person_id", "people", "person_id"),
+    ("order_lines", "order_id", "sales_orders", "order_id"),
+    ("order_lines", "stock_item_id", "stock_items", "stock_item_id"),
+    ("invoices", "customer_id", "customers", "customer_id"),
+    ("invoices", "bill_to_customer_id", "customers", "customer_id"),
+    ("invoices", "order_id", "sales_orders", "order_id"),
+    ("invoices", "contact_person_id", "people", "person_id"),
+    ("invoices", "salesperson_person_id", "people", "person_id"),
+    ("invoices", "packed_by_person_id", "people", "person_id"),
+    ("invoice_lines", "invoice_id", "invoices", "invoice_id"),
+    ("invoice_lines", "stock_item_id", "stock_items", "stock_item_id"),
+    ("customer_transactions", "customer_id", "customers", "customer_id"),
+    ("customer_transactions", "invoice_id", "invoices", "invoice_id"),
+    ("stock_item_transactions", "stock_item_id", "stock_items", "stock_item_id"),
+    ("stock_item_transactions", "customer_id", "customers", "customer_id"),
+    ("stock_item_transactions", "invoice_id", "invoices", "invoice_id"),
+    ("stock_item_transactions", "supplier_id", "suppliers", "supplier_id"),
+    ("stock_item_transactions", "purchase_order_id", "purchase_orders", "purchase_order_id"),
+    ("purchase_orders", "supplier_id", "suppliers", "supplier_id"),
+    ("purchase_orders", "contact_person_id", "people", "person_id"),
+)
