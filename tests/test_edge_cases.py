@@ -265,3 +265,21 @@ def test_one_entry_copied_a_third_of_the_ledger_counts_once(spark):
            for r in ledger.customer_balances(spark, t).collect()}
     assert got[1] == (1, Decimal("2.50"))
     assert sum(v[0] for v in got.values()) == 400001
+
+
+def test_link_checks_count_orphans_and_ignore_null_references(spark):
+    from quayside.plans import quality
+    from quayside.sources import SCHEMAS
+
+    frames = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    frames["customers"] = frame(spark, "customer_id long, bill_to_customer_id long",
+                                [(1, 1), (2, 1), (3, 9), (4, None)])
+    frames["sales_orders"] = frame(spark, "order_id long, customer_id long",
+                                   [(10, 1), (11, 7), (12, 7), (13, 8)])
+    t = Tables.of(spark, **frames)
+    got = {(r.table_name, r.column_name): (r.orphan_rows, r.orphan_keys)
+           for r in quality.link_checks(spark, t).collect()}
+    assert got[("customers", "bill_to_customer_id")] == (1, 1)
+    assert got[("sales_orders", "customer_id")] == (3, 2)
+    assert got[("invoices", "order_id")] == (0, 0)
+    assert len(got) == 29
