@@ -70,19 +70,28 @@ WHERE customer_id IS NOT NULL
 
 
 def approx_distinct_buyers_per_item(spark: SparkSession, source: Source,
-                                    relative_error: float = 0.01) -> DataFrame:
+                                    relative_error: float = 0.01,
+                                    exact_below: int = 1000) -> DataFrame:
     """Approximate distinct customers per stock item, from HyperLogLog++ sketches.
 
     Each task builds one sketch per item and only the sketches are shuffled, so
     memory and network stay fixed per item however many movements a hot item
-    has.  At the default 1% relative standard error, estimates stay within 5%
-    of the exact count (small counts are nearly exact).
+    has.  At 1% relative standard error an estimate of a large count is well
+    within 5%, but for small counts one or two register collisions already
+    exceed that.  Items whose sketch is below ``exact_below`` are therefore
+    counted exactly from their distinct (item, customer) pairs, a set bounded by
+    ``exact_below`` per such item; the rest keep the sketch estimate.
     """
     sit = as_tables(spark, source).stock_item_transactions
-    return (sit.where(F.col("customer_id").isNotNull())
-            .groupBy("stock_item_id")
-            .agg(F.approx_count_distinct("customer_id", relative_error).cast("double")
-                 .alias("buyers_estimate")))
+    buyers = sit.where(F.col("customer_id").isNotNull()).select("stock_item_id", "customer_id")
+    sketched = buyers.groupBy("stock_item_id").agg(
+        F.approx_count_distinct("customer_id", relative_error).alias("sketch"))
+    small = sketched.where(F.col("sketch") < exact_below).select("stock_item_id")
+    exact = (buyers.join(small, "stock_item_id", "left_semi").distinct()
+             .groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("exact")))
+    return (sketched.join(exact, "stock_item_id", "left")
+            .select("stock_item_id",
+                    F.coalesce("exact", "sketch").cast("double").alias("buyers_estimate")))
 
 
 def stock_movement_monthly(spark: SparkSession, source: Source) -> DataFrame:
