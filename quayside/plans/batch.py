@@ -3,8 +3,9 @@
 A batch returns every result set of a script in a single DataFrame of
 ``(report, row)`` where ``row`` is the result row as JSON.  All reports are
 planned together, so Spark can share scans where the plans coincide, and one
-action runs the whole set.  Row order inside a report is not kept; run a
-report on its own when its order matters.
+action runs the whole set.  Row order inside a report is not kept, and fully
+sorted reports skip their global sort here; each carries its sort columns in
+its rows, so sorting on them restores the order.
 """
 
 from __future__ import annotations
