@@ -39,6 +39,7 @@ def page(df: DataFrame, order: Sequence[Column], offset: int, limit: int) -> Dat
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], n: int, order: Sequence[Column],
                     rank_col: str = "_rank") -> DataFrame:
-    """The first ``n`` rows of each group of ``keys`` under ``order``; groups keep fewer if short."""
+    """The first ``n`` rows of each group of ``keys`` under ``order``; short groups keep fewer."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n).drop(rank_col)
+    ranked = df.withColumn(rank_col, F.row_number().over(w))
+    return ranked.where(F.col(rank_col) <= n).drop(rank_col)

@@ -24,7 +24,7 @@ def calendar_rollup(df: DataFrame, date_col: str, aggs: Sequence[Column],
 
 def calendar_groups(df: DataFrame, date_col: str, aggs: Sequence[Column],
                     extra_keys: Sequence[str | Column] = ()) -> DataFrame:
-    """Group ``aggs`` by ``year`` and ``month`` of ``date_col`` (and ``extra_keys``) without subtotals."""
+    """Group ``aggs`` by year and month of ``date_col`` and ``extra_keys``, without subtotals."""
     keys = [*extra_keys, F.year(date_col).alias("year"), F.month(date_col).alias("month")]
     return df.groupBy(*keys).agg(*aggs)
 

@@ -49,7 +49,8 @@ FROM customer_transactions GROUP BY customer_id
 """
 
 
-def customers_over_total(spark: SparkSession, source: Source, total_over: float = 100000) -> DataFrame:
+def customers_over_total(spark: SparkSession, source: Source,
+                         total_over: float = 100000) -> DataFrame:
     """Customers whose summed ledger amounts (all rows) are strictly above ``total_over``."""
     ct = as_tables(spark, source).customer_transactions
     return (ct.groupBy("customer_id")
@@ -159,7 +160,8 @@ AGE_BUCKETS = (("current_amount", 0, 30), ("days_31_60", 31, 60), ("days_61_90",
                ("over_90", 91, None))
 
 
-def open_invoice_ageing(spark: SparkSession, source: Source, as_of: str = "2016-05-31") -> DataFrame:
+def open_invoice_ageing(spark: SparkSession, source: Source,
+                        as_of: str = "2016-05-31") -> DataFrame:
     """Outstanding balance of each customer's open invoice entries, by age on ``as_of``.
 
     Open entries are distinct ledger entries with an invoice, not finalised and

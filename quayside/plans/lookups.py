@@ -21,7 +21,8 @@ from quayside.plans.select_reports import AIR_METHODS
 from quayside.sources import Source, as_tables
 
 
-def item_name_equals(spark: SparkSession, source: Source, text: str = "Toy animal farm") -> DataFrame:
+def item_name_equals(spark: SparkSession, source: Source,
+                     text: str = "Toy animal farm") -> DataFrame:
     """Stock items named ``text``, ignoring case and trailing spaces (leading spaces count)."""
     si = as_tables(spark, source).stock_items
     return si.where(text_equals("stock_item_name", text)).select("stock_item_id", "stock_item_name")
@@ -35,7 +36,10 @@ WHERE lower(rtrim(stock_item_name)) = lower(rtrim('Toy animal farm'))
 
 def delivery_method_in_list(spark: SparkSession, source: Source,
                             methods: Sequence[str] = AIR_METHODS) -> DataFrame:
-    """Purchase orders whose delivery method is one of ``methods`` (case and trailing spaces ignored)."""
+    """Purchase orders whose delivery method is one of ``methods``.
+
+    Case and trailing spaces are ignored on both sides.
+    """
     po = as_tables(spark, source).purchase_orders
     return (po.where(text_in("delivery_method_name", methods))
             .select("purchase_order_id", "delivery_method_id", "delivery_method_name"))
@@ -89,7 +93,10 @@ WHERE picking_completed_when IS NULL
 
 
 def order_calendar_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """Calendar labels of every order date: text, month name, quarter, third, year, month, month start."""
+    """Calendar labels of every order date.
+
+    Text date, month name, quarter, third of year, year, month and month start.
+    """
     so = as_tables(spark, source).sales_orders
     d = F.col("order_date")
     return so.select("order_id",

@@ -65,7 +65,8 @@ def table_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts, repeated keys, repeated rows and required-column NULLs of all twelve tables."""
     t = as_tables(spark, source)
     parts = reduce(DataFrame.unionAll, [signed_checks(t.table(name), name) for name in TABLE_NAMES])
-    return parts.groupBy("table_name", "check_name").agg(F.sum("value").cast("bigint").alias("value"))
+    return (parts.groupBy("table_name", "check_name")
+            .agg(F.sum("value").cast("bigint").alias("value")))
 
 
 def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:

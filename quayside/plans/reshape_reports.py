@@ -77,9 +77,11 @@ def purchase_order_method_pivot(spark: SparkSession, source: Source,
                        lambda m: F.col("delivery_method_id") == F.lit(m), "purchase_order_id")
 
 
-PURCHASE_ORDER_METHOD_PIVOT_SQL = "SELECT strftime(order_date, '%Y-%m') AS order_month, " + ", ".join(
-    f"count(CASE WHEN delivery_method_id = {m} THEN purchase_order_id END) AS method_{m}"
-    for m in range(1, 11)) + " FROM purchase_orders GROUP BY 1"
+PURCHASE_ORDER_METHOD_PIVOT_SQL = (
+    "SELECT strftime(order_date, '%Y-%m') AS order_month, "
+    + ", ".join(f"count(CASE WHEN delivery_method_id = {m} THEN purchase_order_id END)"
+                f" AS method_{m}" for m in range(1, 11))
+    + " FROM purchase_orders GROUP BY 1")
 
 
 def customer_addresses(spark: SparkSession, source: Source,
