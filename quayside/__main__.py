@@ -1,6 +1,7 @@
 """Command line: list the reports, or run one over a folder of Parquet tables.
 
     python -m quayside list
+    python -m quayside describe REPORT
     python -m quayside run REPORT FOLDER [--param NAME=VALUE ...] [--show N] [--out PATH]
     python -m quayside run-all FOLDER OUT [--only REPORT ...] [--cores N]
 
@@ -15,6 +16,7 @@ write over an existing result.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 
 from quayside.registry import REPORTS
@@ -38,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quayside")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the reports")
+    describe = sub.add_parser("describe", help="show a report's parameters and meaning")
+    describe.add_argument("report", choices=sorted(REPORTS))
     run = sub.add_parser("run", help="run one report")
     run.add_argument("report", choices=sorted(REPORTS))
     run.add_argument("folder", help="folder holding <table>.parquet for each table")
@@ -59,6 +63,12 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in REPORTS.items():
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
+    if args.command == "describe":
+        fn = REPORTS[args.report]
+        params = list(inspect.signature(fn).parameters.values())[2:]
+        print(args.report + "(" + ", ".join(str(p) for p in params) + ")\n")
+        print(inspect.getdoc(fn))
+        return
 
     from pyspark.sql import SparkSession
 

@@ -73,3 +73,9 @@ def test_declared_schemas_match_the_stored_files(spark, folder_tiny, folder_odd)
 def test_command_line_explains_a_plan(spark, folder_tiny, capsys):
     main(["run", "customer_balances", folder_tiny, "--explain"])
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_command_line_describes_parameters(capsys):
+    main(["describe", "large_invoices"])
+    out = capsys.readouterr().out
+    assert "total_over: float = 27000" in out and "largest first" in out
