@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.command == "describe":
         fn = REPORTS[args.report]
-        params = list(inspect.signature(fn).parameters.values())[2:]
+        params = list(inspect.signature(fn, eval_str=True).parameters.values())[2:]
         print(args.report + "(" + ", ".join(str(p) for p in params) + ")\n")
         print(inspect.getdoc(fn))
         return
