@@ -111,18 +111,25 @@ def link_checks(spark: SparkSession, source: Source) -> DataFrame:
 
     One row per link: ``orphan_rows`` counts referencing rows and
     ``orphan_keys`` distinct missing values; both are 0 for a sound link.
-    All links share one plan: references from every link, tagged with the
-    link, are counted per value in one aggregate (a value used by a third of
-    a table costs one row per task), then meet the tagged keys of every
-    parent table in a single anti-join.
+    All links share one plan.  Each table is scanned once and emits one
+    tagged reference per link column; references are counted per value in one
+    aggregate (a value used by a third of a table costs one row per task), then
+    meet the tagged keys of every parent table in a single anti-join.
     """
     t = as_tables(spark, source)
     tags = ["table_name", "column_name", "parent_table"]
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, column, parent, _ in LINKS:
+        by_table.setdefault(table, []).append((column, parent))
     refs = reduce(DataFrame.unionAll, [
-        t.table(table).where(F.col(column).isNotNull())
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.lit(parent).alias("parent_table"), F.col(column).alias("ref"))
-        for table, column, parent, _ in LINKS])
+        t.table(table)
+        .select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.lit(parent).alias("parent_table"), F.col(column).alias("ref"))
+            for column, parent in links])).alias("link"))
+        .select("link.*")
+        .where(F.col("ref").isNotNull())
+        for table, links in by_table.items()])
     parents = sorted({(parent, key) for _, _, parent, key in LINKS})
     keys = reduce(DataFrame.unionAll, [
         t.table(parent).select(F.lit(parent).alias("parent_table"), F.col(key).alias("ref"))
