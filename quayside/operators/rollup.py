@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 
 
 def calendar_rollup(df: DataFrame, date_col: str, aggs: Sequence[Column],
-                    extra_keys: Sequence[str | Column] = ()) -> DataFrame:
-    """Roll ``aggs`` up over ``year``, ``month`` and ``extra_keys`` of ``df``."""
+                    extra_keys: Sequence[str | Column] = (), with_level: bool = False) -> DataFrame:
+    """Roll ``aggs`` up over ``year``, ``month`` and ``extra_keys`` of ``df``.
+
+    A subtotal row shows NULL in its rolled-up keys, which a genuine NULL key
+    also does.  ``with_level`` adds ``rollup_level``, Spark's ``grouping_id()``:
+    0 for detail rows, with one bit set per rolled-up key (the last key is the
+    lowest bit), so the two can be told apart.
+    """
     keys = [F.year(date_col).alias("year"), F.month(date_col).alias("month"), *extra_keys]
-    return df.rollup(*keys).agg(*aggs)
+    extra = [F.grouping_id().alias("rollup_level")] if with_level else []
+    return df.rollup(*keys).agg(*aggs, *extra)
 
 
 def calendar_groups(df: DataFrame, date_col: str, aggs: Sequence[Column],

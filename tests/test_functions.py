@@ -61,3 +61,17 @@ def test_money_is_exact(spark):
     assert mean.m == 0.15 and mean.s == Decimal("1.70")
     zero = spark.range(1).select(ratio(F.lit(5), F.lit(0)).alias("r")).first()
     assert zero.r is None
+
+
+def test_rollup_level_tells_subtotals_from_null_keys(spark):
+    from quayside.operators import calendar_rollup
+
+    # made-up rows: one with a genuine NULL salesperson
+    df = spark.createDataFrame([(dt.date(2015, 1, 5), 1, 10), (dt.date(2015, 1, 6), None, 5)],
+                               "d date, sp long, q int")
+    rows = calendar_rollup(df, "d", [F.sum("q").alias("q")], extra_keys=["sp"],
+                           with_level=True).collect()
+    got = {(r.year, r.month, r.sp, r.q, r.rollup_level) for r in rows
+           if r.year is not None and r.month is not None}
+    assert (2015, 1, None, 5, 0) in got and (2015, 1, None, 15, 1) in got
+    assert {r.rollup_level for r in rows} == {0, 1, 3, 7}
