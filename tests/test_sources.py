@@ -79,3 +79,15 @@ def test_command_line_describes_parameters(capsys):
     main(["describe", "large_invoices"])
     out = capsys.readouterr().out
     assert "total_over: float = 27000" in out and "largest first" in out
+
+
+def test_reports_read_frames_in_hand_like_folders(spark, folder_tiny):
+    from tests.conftest import rows_of, same_rows
+
+    frames = {name: spark.read.parquet(os.path.join(folder_tiny, f"{name}.parquet"))
+              for name in SCHEMAS}
+    in_hand = Tables.of(spark, **frames)
+    for name, report in REPORTS.items():
+        if name.startswith("streaming_"):
+            continue
+        same_rows(rows_of(report(spark, in_hand)), rows_of(report(spark, folder_tiny)))
