@@ -14,8 +14,9 @@ state before the first run.
 
 Each trigger appends the complete, small result (one row per month or per
 item) under its batch id next to the checkpoint; the newest batch is the
-answer, and a replayed batch only repeats identical rows.  The functions run all available input
-(``availableNow``) and return the result table as a batch DataFrame.
+answer, and a replayed batch only repeats identical rows.  The functions run
+all available input (``availableNow``) and return the result table as a batch
+DataFrame.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from quayside.sources import ENTRY_KEYS, SCHEMAS, Source, Tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str,
@@ -112,9 +114,6 @@ def _folder(source: Source) -> str:
     return source
 
 
-DEFAULT_FILES_PER_TRIGGER = 1000
-
-
 def streaming_monthly_totals(spark: SparkSession, source: Source, state_dir: str | None = None,
                              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
                              ) -> DataFrame:
