@@ -2,7 +2,10 @@
 
 ``Tables`` resolves a table name to a DataFrame.  Over a folder it reads
 ``<folder>/<name>.parquet`` with the declared schema, so only the columns a
-report selects are read and its filters reach the Parquet scan.  Tests and
+report selects are read and its filters reach the Parquet scan.  A table may
+be a single file, a folder of part files, or a Hive-style folder partitioned
+by one of its columns (say ``order_date=2014-01-31/``); filters on that column
+then prune whole partitions.  Tests and
 callers holding DataFrames already can build one with ``Tables.of``.
 """
 
@@ -39,7 +42,10 @@ class Tables:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name!r}")
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            schema = SCHEMAS[name]
+            # Hive-style partition columns come back last; restore the declared order.
+            self._frames[name] = (self.spark.read.schema(schema).parquet(self.path(name))
+                                  .select(*[f.name for f in schema.fields]))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -91,3 +91,18 @@ def test_reports_read_frames_in_hand_like_folders(spark, folder_tiny):
         if name.startswith("streaming_"):
             continue
         same_rows(rows_of(report(spark, in_hand)), rows_of(report(spark, folder_tiny)))
+
+
+def test_partitioned_tables_keep_schema_and_prune(spark, folder_sf001, tmp_path):
+    from quayside.plans import lookups
+
+    folder = str(tmp_path)
+    Tables(spark, folder_sf001).sales_orders.write.partitionBy("order_date").parquet(
+        os.path.join(folder, "sales_orders.parquet"))
+    t = Tables(spark, folder)
+    assert t.sales_orders.schema.names == SCHEMAS["sales_orders"].names
+    got = lookups.orders_in_date_range(spark, t)
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, lookups.orders_in_date_range(spark, folder_sf001).collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
