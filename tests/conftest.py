@@ -38,6 +38,11 @@ def folder_sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folder_sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def folder_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")

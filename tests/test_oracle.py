@@ -27,3 +27,10 @@ def test_matches_oracle_odd(spark, folder_odd, name):
     got = rows_of(REPORTS[name](spark, folder_odd))
     want = run_oracle(ORACLE_SQL[name], folder_odd)
     same_rows(got, want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_oracle_sf01(spark, folder_sf01, name):
+    got = rows_of(REPORTS[name](spark, folder_sf01))
+    want = run_oracle(ORACLE_SQL[name], folder_sf01)
+    same_rows(got, want, ordered=name in ORDERED)
