@@ -5,7 +5,8 @@
 report selects are read and its filters reach the Parquet scan.  A table may
 be a single file, a folder of part files, or a Hive-style folder partitioned
 by one of its columns (say ``order_date=2014-01-31/``); filters on that column
-then prune whole partitions.  Tests and
+then prune whole partitions.  Tables kept in different places can be named
+one by one with ``paths``.  Tests and
 callers holding DataFrames already can build one with ``Tables.of``.
 """
 
@@ -22,10 +23,12 @@ class Tables:
     """Resolve wholesale table names to DataFrames, reading each at most once per catalog."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None, suffix: str = ".parquet"):
+                 frames: Mapping[str, DataFrame] | None = None, suffix: str = ".parquet",
+                 paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.suffix = suffix
+        self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
@@ -34,6 +37,9 @@ class Tables:
         return cls(spark, frames={name: conform(df, name) for name, df in frames.items()})
 
     def path(self, name: str) -> str:
+        """Where ``name`` is read from: its own path if given, else ``<folder>/<name><suffix>``."""
+        if name in self.paths:
+            return self.paths[name]
         if self.folder is None:
             raise KeyError(f"table {name!r} was not given and no folder is set")
         return f"{self.folder}/{name}{self.suffix}"

@@ -106,3 +106,14 @@ def test_partitioned_tables_keep_schema_and_prune(spark, folder_sf001, tmp_path)
         map(tuple, lookups.orders_in_date_range(spark, folder_sf001).collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_date" in plan
+
+
+def test_tables_can_live_in_different_places(spark, folder_tiny, folder_sf001):
+    from quayside.plans import select_reports as sel
+
+    t = Tables(spark, folder_tiny,
+               paths={"customer_transactions": os.path.join(folder_sf001,
+                                                            "customer_transactions.parquet")})
+    assert t.customer_transactions.count() == Tables(spark, folder_sf001).customer_transactions.count()
+    assert t.customers.count() == Tables(spark, folder_tiny).customers.count()
+    assert sel.monthly_totals(spark, t).count() > 0
