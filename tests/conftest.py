@@ -21,7 +21,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]")
+    builder = (SparkSession.builder.master("local[*]")
                .appName("quayside-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
