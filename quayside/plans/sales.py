@@ -9,6 +9,8 @@ to the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,3 +257,50 @@ SELECT l.stock_item_id, year(i.invoice_date)::INTEGER AS year, month(i.invoice_d
 FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
 GROUP BY 1, 2, 3
 """
+
+
+def uninvoiced_picked_orders(spark: SparkSession, source: Source,
+                             as_of: str = "2016-05-31") -> DataFrame:
+    """Picked sales orders that no invoice refers to: the billing backlog.
+
+    Each carries its customer's name (NULL if the customer is unknown) and the
+    whole days from the end of picking to ``as_of``.  Invoiced order ids are
+    de-duplicated inside each task before the anti-join.
+    """
+    t = as_tables(spark, source)
+    day = dt.date.fromisoformat(as_of)
+    invoiced = t.invoices.select("order_id").distinct()
+    picked = (t.sales_orders.where(F.col("picking_completed_when").isNotNull())
+              .select("order_id", "customer_id", "order_date", "picking_completed_when")
+              .join(invoiced, "order_id", "left_anti"))
+    return (picked.join(t.customers.select("customer_id", "customer_name"), "customer_id", "left")
+            .select("order_id", "customer_id", "customer_name", "order_date",
+                    "picking_completed_when",
+                    F.datediff(F.lit(day), F.to_date("picking_completed_when"))
+                    .alias("days_waiting")))
+
+
+UNINVOICED_PICKED_ORDERS_SQL = """
+SELECT o.order_id, o.customer_id, c.customer_name, o.order_date, o.picking_completed_when,
+       (DATE '2016-05-31' - CAST(o.picking_completed_when AS DATE))::INTEGER AS days_waiting
+FROM sales_orders o LEFT JOIN customers c ON c.customer_id = o.customer_id
+WHERE o.picking_completed_when IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id)
+"""
+
+
+def invoices_of_unpicked_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Invoices whose order exists but has not completed picking: goods billed before packing."""
+    t = as_tables(spark, source)
+    unpicked = (t.sales_orders.where(F.col("picking_completed_when").isNull())
+                .select("order_id", F.col("order_date")))
+    return (t.invoices.select("invoice_id", "order_id", "customer_id", "invoice_date")
+            .join(unpicked, "order_id")
+            .select("invoice_id", "order_id", "customer_id", "invoice_date", "order_date"))
+
+
+INVOICES_OF_UNPICKED_ORDERS_SQL = """
+SELECT i.invoice_id, i.order_id, i.customer_id, i.invoice_date, o.order_date
+FROM invoices i JOIN sales_orders o ON o.order_id = i.order_id
+WHERE o.picking_completed_when IS NULL
+"""

@@ -83,6 +83,8 @@ REPORTS = {
     "invoice_order_mismatches": sales.invoice_order_mismatches,
     "bill_to_account_sales": sales.bill_to_account_sales,
     "item_margin_by_month": sales.item_margin_by_month,
+    "uninvoiced_picked_orders": sales.uninvoiced_picked_orders,
+    "invoices_of_unpicked_orders": sales.invoices_of_unpicked_orders,
     # ledger
     "customer_transaction_stats": ledger.customer_transaction_stats,
     "customers_over_total": ledger.customers_over_total,
@@ -173,6 +175,8 @@ ORACLE_SQL = {
     "bill_to_account_sales": sales.BILL_TO_ACCOUNT_SALES_SQL,
     "customer_credit_exposure": ledger.CUSTOMER_CREDIT_EXPOSURE_SQL,
     "item_margin_by_month": sales.ITEM_MARGIN_BY_MONTH_SQL,
+    "uninvoiced_picked_orders": sales.UNINVOICED_PICKED_ORDERS_SQL,
+    "invoices_of_unpicked_orders": sales.INVOICES_OF_UNPICKED_ORDERS_SQL,
     "open_invoice_ageing": ledger.OPEN_INVOICE_AGEING_SQL,
     "stock_on_hand": warehouse.STOCK_ON_HAND_SQL,
     "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
