@@ -117,3 +117,11 @@ def test_tables_can_live_in_different_places(spark, folder_tiny, folder_sf001):
     assert t.customer_transactions.count() == Tables(spark, folder_sf001).customer_transactions.count()
     assert t.customers.count() == Tables(spark, folder_tiny).customers.count()
     assert sel.monthly_totals(spark, t).count() > 0
+
+
+def test_every_report_writes_to_parquet(spark, folder_tiny, tmp_path):
+    out = os.path.join(tmp_path, "all")
+    main(["run-all", folder_tiny, out])
+    assert sorted(os.listdir(out)) == sorted(REPORTS)
+    for name in ("monthly_purchase_pivot", "table_checks", "streaming_stock_on_hand"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0
