@@ -74,5 +74,6 @@ def invoice_amounts(t: Tables) -> DataFrame:
                    .agg(F.sum(line_amount("quantity", "unit_price")).alias("amount"),
                         F.count(F.lit(1)).alias("lines")))
     return per_invoice.join(
-        t.invoices.select("invoice_id", "invoice_date", "customer_id", "salesperson_person_id"),
+        t.invoices.select("invoice_id", "invoice_date", "customer_id", "bill_to_customer_id",
+                          "salesperson_person_id"),
         "invoice_id")
