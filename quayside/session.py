@@ -8,10 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "quayside") -> SparkSession:
-    """A local Spark session with adaptive execution and no web UI."""
+                  app_name: str = "quayside", memory: str = "8g") -> SparkSession:
+    """A local Spark session with adaptive execution and no web UI.
+
+    In local mode the driver runs every task, so ``memory`` sizes the heap of
+    the whole engine.  It only takes effect when this call starts the JVM.
+    """
     parts = shuffle_partitions or cores
     spark = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+             .config("spark.driver.memory", memory)
              .config("spark.ui.enabled", "false")
              .config("spark.sql.shuffle.partitions", str(parts))
              .config("spark.sql.adaptive.enabled", "true")
