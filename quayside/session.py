@@ -33,11 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without either gets a private temporary folder;
     on a cluster the setting is required, since executors must share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         root = tempfile.mkdtemp(prefix="quayside-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder; a Spark Connect client has no context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None

@@ -59,16 +59,23 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     scheme = urlparse(path).scheme
     if scheme in ("", "file"):
         return os.path.isdir(urlparse(path).path if scheme else path)
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # a Spark Connect client cannot reach the file system
+        return path.endswith("/") or not path.endswith(".parquet")
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(hadoop_conf)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
     """Keep large dedupe state in RocksDB unless the session chose a provider itself."""
     current = spark.conf.get(PROVIDER_SETTING, None)
-    chosen = spark.sparkContext.getConf().contains(PROVIDER_SETTING)
+    try:
+        chosen = spark.sparkContext.getConf().contains(PROVIDER_SETTING)
+    except Exception:  # a Spark Connect client sees only the session settings
+        chosen = False
     if not chosen and (current is None or current.endswith("HDFSBackedStateStoreProvider")):
         spark.conf.set(PROVIDER_SETTING, ROCKSDB_PROVIDER)
 
