@@ -31,9 +31,11 @@ def test_items_by_name_matches_contains_or_leading_text(spark):
 
 
 def test_picked_calendar_thresholds_repeats_and_text_sort(spark):
-    orders = frame(spark, "order_id long, customer_id long, order_date date, picking_completed_when timestamp_ntz",
+    orders = frame(spark, "order_id long, customer_id long, order_date date, "
+                          "picking_completed_when timestamp_ntz",
                    [(10, 1, D(2013, 1, 2), TS), (11, 1, D(2016, 3, 1), None), (12, 1, D(2014, 2, 2), TS)])
-    lines = frame(spark, "order_line_id long, order_id long, quantity int, unit_price decimal(18,2), picking_completed_when timestamp_ntz",
+    lines = frame(spark, "order_line_id long, order_id long, quantity int, "
+                         "unit_price decimal(18,2), picking_completed_when timestamp_ntz",
                   [(1, 10, 30, Decimal("1.00"), TS),
                    (2, 11, 1, Decimal("150.00"), TS), (3, 11, 25, None, TS),
                    (4, 12, 20, Decimal("100.00"), TS)])       # both tests strict: excluded
@@ -50,7 +52,9 @@ def test_picked_calendar_thresholds_repeats_and_text_sort(spark):
 
 
 def test_finalized_deliveries_inclusive_range_and_folded_methods(spark):
-    po = frame(spark, "purchase_order_id long, supplier_id long, contact_person_id long, delivery_method_name string, expected_delivery_date date, is_order_finalized boolean",
+    po = frame(spark, "purchase_order_id long, supplier_id long, contact_person_id long, "
+                      "delivery_method_name string, expected_delivery_date date, "
+                      "is_order_finalized boolean",
                [(1, 1, 7, "Air Freight", D(2013, 1, 1), True),
                 (2, 1, 7, "refrigerated air freight  ", D(2013, 1, 31), True),
                 (3, 1, 7, "Air Freight", D(2013, 2, 1), True),
@@ -95,10 +99,12 @@ def test_latest_sales_one_entry_fills_all_rows(spark):
 
 
 def test_monthly_totals_count_amount_once_per_line(spark):
-    ct = frame(spark, "customer_transaction_id long, customer_id long, invoice_id long, transaction_date date, transaction_amount decimal(18,2)",
+    ct = frame(spark, "customer_transaction_id long, customer_id long, invoice_id long, "
+                      "transaction_date date, transaction_amount decimal(18,2)",
                [(1, 1, 50, D(2015, 3, 2), Decimal("100.00")),
                 (2, 1, None, D(2015, 3, 20), Decimal("-40.00"))])
-    il = frame(spark, "invoice_line_id long, invoice_id long, description string, quantity int, unit_price decimal(18,2)",
+    il = frame(spark, "invoice_line_id long, invoice_id long, description string, "
+                      "quantity int, unit_price decimal(18,2)",
                [(1, 50, "a", 1, Decimal("1.00")), (2, 50, "b", 2, Decimal("2.00")),
                 (3, 50, "c", 3, None)])
     t = Tables.of(spark, customer_transactions=ct, invoice_lines=il)
@@ -110,18 +116,22 @@ def test_monthly_totals_count_amount_once_per_line(spark):
 
 
 def test_rollups_give_no_rows_on_empty_input(spark):
-    ct = frame(spark, "customer_transaction_id long, transaction_date date, transaction_amount decimal(18,2)", [])
+    ct = frame(spark, "customer_transaction_id long, transaction_date date, "
+                      "transaction_amount decimal(18,2)", [])
     t = Tables.of(spark, customer_transactions=ct)
     assert sel.monthly_totals(spark, t).count() == 0
     assert sel.monthly_totals_all_months(spark, t).count() == 0
 
 
 def test_thresholds_are_strict(spark):
-    ct = frame(spark, "customer_transaction_id long, invoice_id long, transaction_date date, transaction_amount decimal(18,2)",
+    ct = frame(spark, "customer_transaction_id long, invoice_id long, transaction_date date, "
+                      "transaction_amount decimal(18,2)",
                [(1, 9, D(2015, 1, 5), Decimal("10000.00"))])
-    il = frame(spark, "invoice_line_id long, invoice_id long, description string, quantity int, unit_price decimal(18,2)",
+    il = frame(spark, "invoice_line_id long, invoice_id long, description string, "
+                      "quantity int, unit_price decimal(18,2)",
                [(1, 9, "x", 50, Decimal("540.00"))])
-    inv = frame(spark, "invoice_id long, order_id long, salesperson_person_id long, invoice_date date",
+    inv = frame(spark, "invoice_id long, order_id long, salesperson_person_id long, "
+                       "invoice_date date",
                 [(9, 1, 1, D(2015, 1, 5))])
     t = Tables.of(spark, customer_transactions=ct, invoice_lines=il, invoices=inv,
                   people=frame(spark, "person_id long", []), sales_orders=frame(spark, "order_id long", []),
@@ -144,7 +154,8 @@ def test_idle_salespeople_and_derived_agree(spark):
 
 
 def test_top_customers_lists_each_customer_once(spark):
-    ct = frame(spark, "customer_transaction_id long, customer_id long, transaction_amount decimal(18,2)",
+    ct = frame(spark, "customer_transaction_id long, customer_id long, "
+                      "transaction_amount decimal(18,2)",
                [(1, 1, Decimal("900.00")), (2, 1, Decimal("800.00")), (3, 2, Decimal("10.00")),
                 (4, 3, Decimal("10.00")), (4, 3, Decimal("10.00"))])
     t = Tables.of(spark, customer_transactions=ct)
@@ -156,7 +167,8 @@ def test_top_customers_lists_each_customer_once(spark):
 def test_supplier_without_invoiced_contact_gets_null_packer(spark):
     items = frame(spark, "stock_item_id long, supplier_id long, unit_price decimal(18,2)",
                   [(1, 1, Decimal("50.00")), (2, 2, Decimal("50.00")), (3, 3, Decimal("10.00"))])
-    suppliers = frame(spark, "supplier_id long, delivery_city_id long, primary_contact_person_id long",
+    suppliers = frame(spark, "supplier_id long, delivery_city_id long, "
+                             "primary_contact_person_id long",
                       [(1, 100, 7), (2, 200, 8), (3, 300, 9)])
     cities = frame(spark, "city_id long, city_name string", [(100, "Alpha"), (200, "Beta"), (300, "Gamma")])
     inv = frame(spark, "invoice_id long, contact_person_id long, packed_by_person_id long",
@@ -167,9 +179,11 @@ def test_supplier_without_invoiced_contact_gets_null_packer(spark):
 
 
 def test_unpicked_order_gives_null_picked_total_and_is_dropped_by_inner_form(spark):
-    inv = frame(spark, "invoice_id long, order_id long, salesperson_person_id long, invoice_date date",
+    inv = frame(spark, "invoice_id long, order_id long, salesperson_person_id long, "
+                       "invoice_date date",
                 [(1, 10, 5, D(2015, 1, 1)), (2, 11, 5, D(2015, 1, 1))])
-    il = frame(spark, "invoice_line_id long, invoice_id long, quantity int, unit_price decimal(18,2)",
+    il = frame(spark, "invoice_line_id long, invoice_id long, quantity int, "
+                      "unit_price decimal(18,2)",
                [(1, 1, 10, Decimal("3000.00")), (2, 2, 10, Decimal("4000.00"))])
     so = frame(spark, "order_id long, picking_completed_when timestamp_ntz", [(10, TS), (11, None)])
     ol = frame(spark, "order_id long, picked_quantity int, unit_price decimal(18,2)",
@@ -202,7 +216,9 @@ def test_pivot_reproduces_sample_and_fills_zeros(spark):
 
 
 def test_addresses_keep_equal_values_and_drop_nulls(spark):
-    customers = frame(spark, "customer_id long, customer_name string, delivery_address_line1 string, delivery_address_line2 string, postal_address_line1 string, postal_address_line2 string",
+    customers = frame(spark, "customer_id long, customer_name string, "
+                             "delivery_address_line1 string, delivery_address_line2 string, "
+                             "postal_address_line1 string, postal_address_line2 string",
                       [(1, "Pellham Toys (Head Office)", "Shop 38", None, "PO Box 1", "PO Box 1"),
                        (2, "Other", "x", "y", "z", "w")])
     t = Tables.of(spark, customers=customers)
@@ -212,7 +228,8 @@ def test_addresses_keep_equal_values_and_drop_nulls(spark):
 
 
 def test_country_codes_sample(spark):
-    cities = frame(spark, "city_id long, country_id long, country_name string, iso_alpha3_code string, iso_numeric_code int",
+    cities = frame(spark, "city_id long, country_id long, country_name string, "
+                          "iso_alpha3_code string, iso_numeric_code int",
                    [(1, 1, "Afghanistan", "AFG", 4), (2, 1, "Afghanistan", "AFG", 4),
                     (3, 3, "Albania", "ALB", 8), (4, 5, "Nowhere", None, None)])
     t = Tables.of(spark, cities=cities)
@@ -238,7 +255,8 @@ def test_top_lines_per_customer_counts(spark):
 def test_repeated_deliveries_flags_copies_that_differ(spark):
     from quayside.plans import quality
 
-    ct = frame(spark, "customer_transaction_id long, customer_id long, transaction_amount decimal(18,2)",
+    ct = frame(spark, "customer_transaction_id long, customer_id long, "
+                      "transaction_amount decimal(18,2)",
                [(1, 1, Decimal("5.00")), (1, 1, Decimal("5.00")), (2, 1, Decimal("5.00")),
                 (2, 1, Decimal("6.00")), (2, 1, Decimal("6.00")), (3, 2, Decimal("1.00"))])
     sit = frame(spark, "stock_item_transaction_id long, stock_item_id long", [(9, 1)])
