@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 #: Marks of a word's begin and end among its code points; both are no characters.
 BEGIN, END = 0x110000, 0x110001
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
