@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +39,19 @@ def whole_text(column: str = "text") -> Column:
 def fold(column: str, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1``: CRC-32 of the value as text."""
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def shared(spark: SparkSession, thing: Any) -> Callable[[], Any]:
+    """A function that gives Python workers their own copy of ``thing``.
+
+    A worker keeps its copy, with whatever it has learned, from task to task.
+    """
+    held = spark.sparkContext.broadcast([cloudpickle.dumps(thing)])
+
+    def own() -> Any:
+        kept = held.value
+        if isinstance(kept[0], bytes):
+            kept[0] = pickle.loads(kept[0])
+        return kept[0]
+
+    return own

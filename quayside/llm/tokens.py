@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm.tables import corpus_table, whole_text
+from quayside.llm.tables import corpus_table, shared, whole_text
 from quayside.llm.words import text_slices
 
 #: How byte-level tokenizers split a text into words before encoding.
@@ -213,10 +213,10 @@ def load_automaton(path: str) -> MergeAutomaton:
 
 def encode_and_decode(docs: DataFrame, automaton: MergeAutomaton) -> DataFrame:
     """Per document: number of tokens, and digests of the ids and of the text decoded from them."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    held = shared(docs.sparkSession, automaton)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = held()
         for batch in batches:
             for run in text_slices(batch["text"]):
                 tokens = own.encode_texts(batch["text"].slice(*run))
