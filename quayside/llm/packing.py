@@ -22,11 +22,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import corpus_table, shared, whole_text, written
+from quayside.llm.tables import broadcast_if_small, corpus_table, shared, whole_text, written
 from quayside.llm.tokens import MOST_KEPT, spread
 from quayside.llm.words import code_words, text_slices
 
@@ -52,18 +53,31 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(self.held)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.lowers = '"type": "Lowercase"' in self.held or '"type":"Lowercase"' in self.held
         self.known: dict[str, list[int]] = {}
 
+    def _learn(self, words: list[str], together: int = 5000) -> None:
+        """Encodes new words, many in one call, and parts the tokens by where they begin."""
+        for k in range(0, len(words), together):
+            some = words[k : k + together]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in some])
+            word = np.searchsorted(ends, [begin for begin, _ in found.offsets], "right")
+            cuts = np.searchsorted(word, np.arange(len(some) + 1)).tolist()
+            ids = found.ids
+            self.known.update(zip(some, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+
     def encode_texts(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each whole text, followed by ``end``."""
         if self.tokenizer is None:
             self._build()
+        if self.lowers and not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)  # fewer distinct words; special tokens are spelled as they are
         coded = code_words(texts)
         words = coded.words.to_pylist()
         if len(self.known) > MOST_KEPT:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self._learn([w for w in words if w not in self.known])
         tokens = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.fromiter(chain.from_iterable(tokens), np.uint32, int(sizes.sum()))
@@ -119,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer: WordTokenizer, end: int = END_OF_
     queues = parts.select("source", "part", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("first"),
                           F.sum("own").over(Window.partitionBy("source")).alias("queued"))
     grant = F.col("queued") / F.lit(float(windows))
-    turned = rows.join(queues, ["source", "part"]).withColumn(
+    turned = rows.join(broadcast_if_small(queues), ["source", "part"]).withColumn(
         "window", F.floor((F.col("first") + F.col("before")) / grant).cast("long"))
     spans = int(spark.conf.get("spark.sql.shuffle.partitions"))
     turned = turned.withColumn("span", F.floor(F.col("window") * F.lit(spans / windows)).cast("int"))

@@ -31,6 +31,12 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """A table of sums, written; every worker gets it if it has ``most`` rows at most, else joins shuffle it."""
+    held = written(df)
+    return F.broadcast(held) if held.count() <= most else held
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is NULL."""
     return F.coalesce(F.col(column), F.lit(""))
