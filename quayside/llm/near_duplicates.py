@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import components
-from quayside.llm.tables import corpus_table, whole_text, written
+from quayside.llm.tables import broadcast_if_small, corpus_table, whole_text, written
 from quayside.llm.words import code_words, mixed, spelled, text_slices, word_keys
 
 SHINGLE = 5
@@ -221,7 +221,8 @@ def _links(texts: DataFrame) -> DataFrame:
                 "group", F.xxhash64("cluster", F.least("chunk", "other"), F.greatest("chunk", "other")))
         else:
             rows = rows.withColumn("group", F.xxhash64("cluster", "chunk"))
-        found = written(_linked(rows.select("cluster", "key", "group").join(payload, "key")))
+        wanted = broadcast_if_small(rows.select("cluster", "key", "group"))
+        found = written(_linked(payload.join(wanted, "key")))
         links.append(found.where("b is not null").select("a", "b"))
         if apart or not waiting:
             break
@@ -254,13 +255,20 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of ``docs`` per class, the first by id, with all its columns."""
-    free = "kept" + "_" * max(map(len, docs.columns))
-    first = F.min(F.struct("doc_id", "key")).alias("first")
-    kept = _rooted(docs, doc_id, text).groupBy("root").agg(first).select(
-        F.col("first.doc_id").alias(free + "id"), F.col("first.key").alias(free + "key"))
-    same = F.col(doc_id).eqNullSafe(F.col(free + "id")) & (F.xxhash64(whole_text(text)) == F.col(free + "key"))
-    return docs.join(kept, same).dropDuplicates([free + "id", free + "key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """One row of ``docs`` per class, the first by id, with all its columns.
+
+    Only the rows that leave are looked up, so texts are shuffled only where
+    very many do.  Of rows that repeat an id and its text, any one stays.
+    """
+    rows = _rooted(docs, doc_id, text).groupBy("root", "doc_id", "key").agg(F.count("*").alias("rows"))
+    first = rows.groupBy("root").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    stays = F.struct("doc_id", "key").eqNullSafe(F.col("first"))
+    free = "gone" + "_" * max(map(len, docs.columns))
+    leaving = broadcast_if_small(rows.join(first, "root").where(~stays | (F.col("rows") > 1)).select(
+        F.col("doc_id").alias(free + "id"), F.col("key").alias(free + "key"), stays.alias(free + "but_one")))
+    same = F.col(f"`{doc_id}`").eqNullSafe(F.col(free + "id")) & (F.xxhash64(whole_text(text)) == F.col(free + "key"))
+    single = docs.join(leaving.where(F.col(free + "but_one")), same).dropDuplicates([free + "id", free + "key"])
+    return docs.join(leaving, same, "left_anti").unionByName(single.select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
