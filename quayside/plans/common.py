@@ -75,5 +75,5 @@ def invoice_amounts(t: Tables) -> DataFrame:
                         F.count(F.lit(1)).alias("lines")))
     return per_invoice.join(
         t.invoices.select("invoice_id", "invoice_date", "customer_id", "bill_to_customer_id",
-                          "salesperson_person_id"),
+                          "salesperson_person_id", "is_credit_note"),
         "invoice_id")

@@ -164,18 +164,21 @@ def open_invoice_ageing(spark: SparkSession, source: Source,
                         as_of: str = "2016-05-31") -> DataFrame:
     """Outstanding balance of each customer's open invoice entries, by age on ``as_of``.
 
-    Open entries are distinct ledger entries with an invoice, not finalised and
-    dated on or before ``as_of``.  Their outstanding balance is summed into
+    An entry was open on ``as_of`` if it is dated on or before that day and was
+    finalised later or not yet.  It counts with its outstanding balance, or, if
+    it has been settled since, with its whole amount, as the ledger keeps no
+    balances of past days.  Credit notes are no open invoices.  Amounts go into
     buckets by days since the transaction date: 0–30, 31–60, 61–90 and over 90.
     Customers with no open entry give no row.
     """
     ct = as_tables(spark, source).customer_transactions
     day = dt.date.fromisoformat(as_of)
     entries = distinct_entries(
-        ct.where(F.col("invoice_id").isNotNull() & ~F.col("is_finalized")
-                 & (F.col("transaction_date") <= day))
+        ct.where((F.col("transaction_type") == "Customer Invoice") & (F.col("transaction_date") <= day)
+                 & (~F.col("is_finalized") | (F.col("finalization_date") > day)))
         .select("customer_transaction_id", "customer_id", "transaction_date",
-                "outstanding_balance"),
+                F.when(F.col("is_finalized"), F.col("transaction_amount"))
+                .otherwise(F.col("outstanding_balance")).alias("outstanding_balance")),
         "customer_transactions")
     age = F.datediff(F.lit(day), F.col("transaction_date"))
     buckets = []
@@ -194,9 +197,11 @@ SELECT customer_id,
        coalesce(sum(CASE WHEN age BETWEEN 61 AND 90 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS days_61_90,
        coalesce(sum(CASE WHEN age >= 91 THEN outstanding_balance END), 0)::DECIMAL(28,2) AS over_90,
        count(*) AS open_count
-FROM (SELECT DISTINCT customer_transaction_id, customer_id, outstanding_balance,
+FROM (SELECT DISTINCT customer_transaction_id, customer_id,
+             CASE WHEN is_finalized THEN transaction_amount ELSE outstanding_balance END AS outstanding_balance,
              (DATE '2016-05-31' - transaction_date) AS age
       FROM customer_transactions
-      WHERE invoice_id IS NOT NULL AND NOT is_finalized AND transaction_date <= DATE '2016-05-31')
+      WHERE transaction_type = 'Customer Invoice' AND transaction_date <= DATE '2016-05-31'
+        AND (NOT is_finalized OR finalization_date > DATE '2016-05-31'))
 GROUP BY customer_id
 """

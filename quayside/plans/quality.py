@@ -6,12 +6,9 @@ repeat another row in every column, and the NULL count of each column that
 must never be NULL.  Every check is reported; a non-zero count is a finding
 for the data team, not a failure of the job.
 
-Identical rows always share their key, so only rows whose key repeats can be
-repeated rows.  Each table therefore costs one narrow pass grouped by key
-(row counts and NULL counts, partially aggregated in every task) and one
-full-width de-duplication of just the rows whose key repeats.  The repeated
-keys are usually few, so that second step filters the table map-side through
-a broadcast instead of shuffling every wide row.
+Each table costs one scan.  Rows are counted per key and fingerprint, a hash of
+all their columns, so two rows with one key and one fingerprint are identical
+and no wide row is ever shuffled.
 """
 
 from __future__ import annotations
@@ -33,66 +30,53 @@ def _check_rows(table: str, parts: list[tuple[str, Column]], frame: DataFrame) -
             .select("table_name", "c.check_name", "c.value"))
 
 
-def signed_checks(df: DataFrame, table: str) -> DataFrame:
-    """Signed ``(table_name, check_name, value)`` parts for one table; summed per check
-    they give the checks."""
-    key = key_column(table)
-    required = REQUIRED[table]
-    per_key = (df.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("copies"),
-                    *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{i}")
-                      for i, c in enumerate(required)]))
-    totals = per_key.agg(
-        F.sum("copies").alias("rows"),
-        F.sum(F.col("copies") - 1).alias("extra_keyed"),
-        F.sum(F.when(F.col("copies") > 1, F.col("copies"))).alias("in_repeated_keys"),
-        *[F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(required))])
-    repeated_keys = per_key.where(F.col("copies") > 1).select(F.col(key).alias("_key"))
-    repeated_key_rows = df.join(repeated_keys, df[key].eqNullSafe(repeated_keys["_key"]),
-                                "left_semi")
-    distinct_among_repeated = repeated_key_rows.distinct().agg(F.count(F.lit(1)).alias("n"))
-    parts = [("rows", F.col("rows")),
-             ("repeated_key", F.col("extra_keyed")),
-             ("repeated_rows", F.col("in_repeated_keys"))]
-    parts += [(f"null:{c}", F.col(f"null_{i}")) for i, c in enumerate(required)]
-    # repeated_rows = rows sharing a repeated key - distinct rows among them;
-    # the two halves come from different aggregates and are summed per check.
-    return _check_rows(table, parts, totals).unionAll(
-        _check_rows(table, [("repeated_rows", -F.col("n"))], distinct_among_repeated))
+def _fingerprint(df: DataFrame) -> Column:
+    """A hash of a whole row, NULLs included."""
+    return F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+
+
+def _copies(df: DataFrame, key: str, *sums: Column) -> DataFrame:
+    """Row counts per key and fingerprint, with further sums over those rows."""
+    return (df.select("*", _fingerprint(df).alias("fingerprint")).groupBy(key, "fingerprint")
+            .agg(F.count(F.lit(1)).alias("copies"), *sums))
+
+
+def checks_of(df: DataFrame, table: str) -> DataFrame:
+    """The checks ``(table_name, check_name, value)`` of one table."""
+    key, required = key_column(table), REQUIRED[table]
+    nulls = [f"null_{i}" for i in range(len(required))]
+    per_key = (_copies(df, key, *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(n)
+                                  for c, n in zip(required, nulls)])
+               .groupBy(key).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("variants"),
+                                 *[F.sum(n).alias(n) for n in nulls]))
+    totals = per_key.agg(F.sum("copies").alias("rows"),
+                         F.sum(F.col("copies") - 1).alias("repeated_key"),
+                         F.sum(F.col("copies") - F.col("variants")).alias("repeated_rows"),
+                         *[F.sum(n).alias(n) for n in nulls])
+    named = [(n, F.col(n)) for n in ("rows", "repeated_key", "repeated_rows")]
+    return _check_rows(table, named + [(f"null:{c}", F.col(n)) for c, n in zip(required, nulls)], totals)
 
 
 def table_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts, repeated keys, repeated rows and required-column NULLs of all twelve tables."""
     t = as_tables(spark, source)
-    parts = reduce(DataFrame.unionAll, [signed_checks(t.table(name), name) for name in TABLE_NAMES])
-    return (parts.groupBy("table_name", "check_name")
-            .agg(F.sum("value").cast("bigint").alias("value")))
+    return reduce(DataFrame.unionAll, [checks_of(t.table(name), name) for name in TABLE_NAMES])
 
 
 def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Ledger entries and stock movements delivered more than once, with their copy counts.
 
     One row per (table, entry id) whose id appears on more than one row, with
-    ``copies`` and whether all copies are identical in every column.  Ids are
-    counted first in a narrow pass; full rows are compared only for the ids
-    that repeat.
+    ``copies`` and whether all copies are identical in every column.  Rows are
+    counted by id and fingerprint; identical copies share one fingerprint.
     """
     t = as_tables(spark, source)
-    parts = []
-    for table, key in ENTRY_KEYS.items():
-        df = t.table(table)
-        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
-                    .where(F.col("copies") > 1)
-                    .select(F.col(key).alias("entry_id"), "copies"))
-        variants = (df.join(repeated, df[key].eqNullSafe(repeated["entry_id"]), "left_semi")
-                    .distinct()
-                    .groupBy(F.col(key).alias("variant_id"))
-                    .agg(F.count(F.lit(1)).alias("variants")))
-        parts.append(repeated.join(variants,
-                                   repeated["entry_id"].eqNullSafe(variants["variant_id"]))
-                     .select(F.lit(table).alias("table_name"), "entry_id", "copies",
-                             (F.col("variants") == 1).alias("identical")))
-    return reduce(DataFrame.unionAll, parts)
+    return reduce(DataFrame.unionAll, [
+        _copies(t.table(table), key).groupBy(F.col(key).alias("entry_id"))
+        .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        .where(F.col("copies") > 1)
+        .select(F.lit(table).alias("table_name"), "entry_id", "copies", (F.col("variants") == 1).alias("identical"))
+        for table, key in ENTRY_KEYS.items()])
 
 
 REPEATED_DELIVERIES_SQL = """

@@ -52,19 +52,6 @@ def monthly_purchase_pivot(spark: SparkSession, source: Source, first_id: int =
                        lambda name: text_equals("customer_name", name), "invoice_id")
 
 
-MONTHLY_PURCHASE_PIVOT_SQL = """
-SELECT strftime(date_trunc('month', b.invoice_date), '%d.%m.%Y') AS invoice_month,
-       count(CASE WHEN lower(rtrim(a.customer_name)) = lower('Pellham Toys (Dunmore, QX)') THEN b.invoice_id END) AS dunmore_qx,
-       count(CASE WHEN lower(rtrim(a.customer_name)) = lower('Pellham Toys (Ashvale, RT)') THEN b.invoice_id END) AS ashvale_rt,
-       count(CASE WHEN lower(rtrim(a.customer_name)) = lower('Pellham Toys (Kiln Bay, MO)') THEN b.invoice_id END) AS kiln_bay_mo,
-       count(CASE WHEN lower(rtrim(a.customer_name)) = lower('Pellham Toys (Harrowgate, LN)') THEN b.invoice_id END) AS harrowgate_ln,
-       count(CASE WHEN lower(rtrim(a.customer_name)) = lower('Pellham Toys (Ostry, VE)') THEN b.invoice_id END) AS ostry_ve
-FROM customers a JOIN invoices b ON a.customer_id = b.customer_id
-WHERE a.customer_id BETWEEN 2 AND 6
-GROUP BY 1
-"""
-
-
 def purchase_order_method_pivot(spark: SparkSession, source: Source,
                                 method_ids: range = range(1, 11)) -> DataFrame:
     """Purchase order counts per order month (``yyyy-MM``), one column per delivery method id.
@@ -97,20 +84,6 @@ def customer_addresses(spark: SparkSession, source: Source,
             .select("customer_name", "address_line"))
 
 
-CUSTOMER_ADDRESSES_SQL = """
-WITH chosen AS (
-  SELECT * FROM customers WHERE starts_with(lower(customer_name), lower('Pellham Toys')))
-SELECT customer_name, delivery_address_line1 AS address_line FROM chosen
-WHERE delivery_address_line1 IS NOT NULL
-UNION ALL
-SELECT customer_name, delivery_address_line2 FROM chosen WHERE delivery_address_line2 IS NOT NULL
-UNION ALL
-SELECT customer_name, postal_address_line1 FROM chosen WHERE postal_address_line1 IS NOT NULL
-UNION ALL
-SELECT customer_name, postal_address_line2 FROM chosen WHERE postal_address_line2 IS NOT NULL
-"""
-
-
 def all_customer_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's non-NULL address columns as rows naming the source column."""
     c = as_tables(spark, source).customers
@@ -142,15 +115,6 @@ def country_codes(spark: SparkSession, source: Source) -> DataFrame:
             .distinct())
 
 
-COUNTRY_CODES_SQL = """
-SELECT country_id, country_name, iso_alpha3_code AS code FROM cities
-WHERE iso_alpha3_code IS NOT NULL
-UNION
-SELECT country_id, country_name, CAST(iso_numeric_code AS VARCHAR) FROM cities
-WHERE iso_numeric_code IS NOT NULL
-"""
-
-
 def stock_item_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Brand, size, unit price and retail price of every item as (attribute, text) rows.
 
@@ -191,19 +155,6 @@ def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2,
     return in_order(rows, ["customer_name"], ordered)
 
 
-TOP_LINES_PER_CUSTOMER_SQL = """
-SELECT cu.customer_id, cu.customer_name, best.order_id, best.unit_price, best.order_date
-FROM customers cu
-JOIN LATERAL (
-  SELECT so.order_id, ol.unit_price, so.order_date
-  FROM order_lines ol JOIN sales_orders so USING (order_id)
-  WHERE so.customer_id = cu.customer_id
-  ORDER BY ol.unit_price DESC NULLS LAST, so.order_id
-  LIMIT 2) best ON true
-ORDER BY cu.customer_name
-"""
-
-
 def top_products_per_customer(spark: SparkSession, source: Source, n: int = 2) -> DataFrame:
     """Each customer's ``n`` dearest distinct stock items, with the latest date at that price.
 

@@ -46,16 +46,6 @@ def invoice_picked_totals(spark: SparkSession, source: Source) -> DataFrame:
             .select("invoice_id", "order_id", "picked_total"))
 
 
-INVOICE_PICKED_TOTALS_SQL = """
-SELECT i.invoice_id, i.order_id,
-       (SELECT sum(l.picked_quantity * l.unit_price) FROM order_lines l
-        WHERE l.order_id = (SELECT o.order_id FROM sales_orders o
-                            WHERE o.picking_completed_when IS NOT NULL
-                              AND o.order_id = i.order_id)) AS picked_total
-FROM invoices i
-"""
-
-
 def invoice_amount_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Invoice line value and line count by year, month and salesperson, every rollup level.
 
@@ -197,14 +187,16 @@ WHERE invoiced_quantity <> picked_quantity
 def bill_to_account_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced value and invoice count per billing account and month, with the account's name.
 
-    Chains are billed at their head office, so this is the view the credit
+    Credit notes are taken off the value and not counted as invoices.  Chains are billed at their head office, so this is the view the credit
     and collections desk works from.  Lines are summed per invoice first.
     """
     t = as_tables(spark, source)
+    credit = F.col("is_credit_note")
     monthly = calendar_groups(
         invoice_amounts(t), "invoice_date",
-        [F.sum("amount").cast(AMOUNT_TOTAL).alias("sales_amount"),
-         F.count_distinct("invoice_id").alias("invoice_count")],
+        [F.sum(F.when(credit, -F.col("amount")).otherwise(F.col("amount")))
+         .cast(AMOUNT_TOTAL).alias("sales_amount"),
+         F.count_distinct(F.when(~credit, F.col("invoice_id"))).alias("invoice_count")],
         extra_keys=["bill_to_customer_id"])
     names = t.customers.select(F.col("customer_id").alias("bill_to_customer_id"),
                                F.col("customer_name").alias("account_name"))
@@ -216,8 +208,8 @@ def bill_to_account_sales(spark: SparkSession, source: Source) -> DataFrame:
 BILL_TO_ACCOUNT_SALES_SQL = """
 SELECT i.bill_to_customer_id, c.customer_name AS account_name,
        year(i.invoice_date)::INTEGER AS year, month(i.invoice_date)::INTEGER AS month,
-       sum(l.quantity * l.unit_price)::DECIMAL(38,2) AS sales_amount,
-       count(DISTINCT i.invoice_id) AS invoice_count
+       sum(CASE WHEN i.is_credit_note THEN -1 ELSE 1 END * l.quantity * l.unit_price)::DECIMAL(38,2) AS sales_amount,
+       count(DISTINCT CASE WHEN NOT i.is_credit_note THEN i.invoice_id END) AS invoice_count
 FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
 LEFT JOIN customers c ON c.customer_id = i.bill_to_customer_id
 GROUP BY 1, 2, 3, 4
@@ -227,31 +219,37 @@ GROUP BY 1, 2, 3, 4
 def item_margin_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Extended price, line profit and margin per stock item and invoice month.
 
-    ``margin`` is profit over extended price as a double (NULL when the price
-    total is 0).  Lines are summed per invoice and item first, so the join to
+    ``margin`` is profit over the price without tax as a double (NULL when that
+    price is 0); the extended price itself includes tax.  Credit notes are taken
+    off both, and ``line_count`` counts their lines too.  Lines are summed per invoice and item first, so the join to
     invoices moves one row per invoice and item.
     """
     t = as_tables(spark, source)
     per_invoice = (t.invoice_lines.groupBy("invoice_id", "stock_item_id")
-                   .agg(F.sum("extended_price").alias("price"),
+                   .agg(F.sum("extended_price").alias("price"), F.sum("tax_amount").alias("tax"),
                         F.sum("line_profit").alias("profit"),
                         F.count(F.lit(1)).alias("lines")))
-    joined = per_invoice.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    joined = per_invoice.join(t.invoices.select("invoice_id", "invoice_date", "is_credit_note"), "invoice_id")
+
+    def total(column: str):
+        signed = F.when(F.col("is_credit_note"), -F.col(column)).otherwise(F.col(column))
+        return F.sum(signed).cast("decimal(28,2)")
+
     return (calendar_groups(joined, "invoice_date",
-                            [F.sum("price").cast("decimal(28,2)").alias("extended_price"),
-                             F.sum("profit").cast("decimal(28,2)").alias("line_profit"),
-                             F.sum("lines").alias("line_count")],
+                            [total("price").alias("extended_price"), total("profit").alias("line_profit"),
+                             F.sum("lines").alias("line_count"), total("tax").alias("tax")],
                             extra_keys=["stock_item_id"])
-            .withColumn("margin", ratio(F.col("line_profit"), F.col("extended_price"))))
+            .withColumn("margin", ratio(F.col("line_profit"), F.col("extended_price") - F.col("tax")))
+            .drop("tax"))
 
 
 ITEM_MARGIN_BY_MONTH_SQL = """
-SELECT l.stock_item_id, year(i.invoice_date)::INTEGER AS year, month(i.invoice_date)::INTEGER AS month,
-       sum(l.extended_price)::DECIMAL(28,2) AS extended_price,
-       sum(l.line_profit)::DECIMAL(28,2) AS line_profit, count(*) AS line_count,
-       CASE WHEN sum(l.extended_price) = 0 THEN NULL
-            ELSE sum(l.line_profit)::DOUBLE / sum(l.extended_price)::DOUBLE END AS margin
-FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id
+SELECT stock_item_id, year, month, sum(sign * extended_price)::DECIMAL(28,2) AS extended_price,
+       sum(sign * line_profit)::DECIMAL(28,2) AS line_profit, count(*) AS line_count,
+       sum(sign * line_profit)::DOUBLE / nullif(sum(sign * (extended_price - tax_amount)), 0)::DOUBLE AS margin
+FROM (SELECT l.*, year(i.invoice_date)::INTEGER AS year, month(i.invoice_date)::INTEGER AS month,
+             CASE WHEN i.is_credit_note THEN -1 ELSE 1 END AS sign
+      FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id)
 GROUP BY 1, 2, 3
 """
 

@@ -70,28 +70,19 @@ WHERE customer_id IS NOT NULL
 
 
 def approx_distinct_buyers_per_item(spark: SparkSession, source: Source,
-                                    relative_error: float = 0.01,
-                                    exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct customers per stock item, from HyperLogLog++ sketches.
-
-    Each task builds one sketch per item and only the sketches are shuffled, so
-    memory and network stay fixed per item however many movements a hot item
-    has.  At 1% relative standard error an estimate of a large count is well
-    within 5%, but for small counts one or two register collisions already
-    exceed that.  Items whose sketch is below ``exact_below`` are therefore
-    counted exactly from their distinct (item, customer) pairs, a set bounded by
-    ``exact_below`` per such item; the rest keep the sketch estimate.
+                                    precision: int = 14) -> DataFrame:
+    """Approximate distinct customers per stock item, from one HyperLogLog sketch each.
+
+    Each task builds one sketch of at most ``2**precision`` registers per item
+    and only the sketches are shuffled, so a hot item costs no more than any
+    other.  Small counts are kept exactly inside the sketch; the standard error
+    of large ones is below 1% at the default precision.
     """
     sit = as_tables(spark, source).stock_item_transactions
-    buyers = sit.where(F.col("customer_id").isNotNull()).select("stock_item_id", "customer_id")
-    sketched = buyers.groupBy("stock_item_id").agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("sketch"))
-    small = sketched.where(F.col("sketch") < exact_below).select("stock_item_id")
-    exact = (buyers.join(small, "stock_item_id", "left_semi").distinct()
-             .groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketched.join(exact, "stock_item_id", "left")
-            .select("stock_item_id",
-                    F.coalesce("exact", "sketch").cast("double").alias("buyers_estimate")))
+    return (sit.where(F.col("customer_id").isNotNull())
+            .groupBy("stock_item_id")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision)))
+                 .cast("double").alias("buyers_estimate")))
 
 
 def stock_movement_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,10 +92,10 @@ def stock_movement_monthly(spark: SparkSession, source: Source) -> DataFrame:
     leaving stock; ``net_quantity`` is the signed sum of all movements.
     """
     sit = as_tables(spark, source).stock_item_transactions
-    moves = distinct_entries(sit.select("stock_item_transaction_id", "stock_item_id",
-                                        "transaction_type", "quantity",
-                                        "transaction_occurred_when"),
-                             "stock_item_transactions")
+    # Copies are identical, so whole rows can be told apart; unlike one row per id,
+    # that aggregates text columns by hashing instead of sorting.
+    moves = sit.select("stock_item_transaction_id", "stock_item_id", "transaction_type", "quantity",
+                       "transaction_occurred_when").distinct()
     kind = F.col("transaction_type")
     qty = F.col("quantity")
 

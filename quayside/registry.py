@@ -8,7 +8,7 @@ whose full row order is part of the result.
 
 from __future__ import annotations
 
-from quayside.plans import ledger, lookups, quality, sales, warehouse
+from quayside.plans import direct_reports, ledger, lookups, quality, sales, warehouse
 from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
 from quayside.plans import subquery_reports as sub
@@ -73,6 +73,11 @@ REPORTS = {
     "supplier_purchase_order_counts": lookups.supplier_purchase_order_counts,
     "largest_invoice_lines": lookups.largest_invoice_lines,
     "overdue_purchase_orders": lookups.overdue_purchase_orders,
+    # questions answered straight from invoices and items
+    "latest_invoice_sales": direct_reports.latest_invoice_sales,
+    "slow_selling_items": direct_reports.slow_selling_items,
+    "top_item_delivery_cities": direct_reports.top_item_delivery_cities,
+    "lowest_price_items": direct_reports.lowest_price_items,
     # invoice and order analytics
     "invoice_totals": sales.invoice_totals,
     "invoice_picked_totals": sales.invoice_picked_totals,
@@ -109,41 +114,15 @@ REPORTS = {
 }
 
 ORACLE_SQL = {
-    "items_by_name": sel.ITEMS_BY_NAME_SQL,
-    "suppliers_without_orders": sel.SUPPLIERS_WITHOUT_ORDERS_SQL,
-    "picked_order_calendar": sel.PICKED_ORDER_CALENDAR_SQL,
-    "picked_order_page": sel.PICKED_ORDER_PAGE_SQL,
     "fully_picked_orders": sel.FULLY_PICKED_ORDERS_SQL,
-    "finalized_deliveries": sel.FINALIZED_DELIVERIES_SQL,
-    "latest_sales": sel.LATEST_SALES_SQL,
-    "item_buyers": sel.ITEM_BUYERS_SQL,
     "distinct_item_buyers": sel.DISTINCT_ITEM_BUYERS_SQL,
-    "monthly_avg_price": sel.MONTHLY_AVG_PRICE_SQL,
-    "monthly_totals": sel.MONTHLY_TOTALS_SQL,
-    "monthly_price_and_totals": sel.MONTHLY_PRICE_AND_TOTALS_SQL,
-    "months_over_threshold": sel.MONTHS_OVER_THRESHOLD_SQL,
-    "slow_moving_items": sel.SLOW_MOVING_ITEMS_SQL,
     "monthly_totals_all_months": sel.MONTHLY_TOTALS_ALL_MONTHS_SQL,
-    "slow_moving_items_all_months": sel.SLOW_MOVING_ITEMS_ALL_MONTHS_SQL,
     "monthly_invoice_sales": sel.MONTHLY_INVOICE_SALES_SQL,
-    "idle_salespeople": sub.IDLE_SALESPEOPLE_SQL,
-    "idle_salespeople_derived": sub.IDLE_SALESPEOPLE_DERIVED_SQL,
-    "item_min_price": sub.ITEM_MIN_PRICE_SQL,
-    "items_with_global_min": sub.ITEMS_WITH_GLOBAL_MIN_SQL,
-    "top_customers": sub.TOP_CUSTOMERS_SQL,
-    "top_customers_cte": sub.TOP_CUSTOMERS_CTE_SQL,
     "largest_payment_customers": sub.LARGEST_PAYMENT_CUSTOMERS_SQL,
-    "top_item_supplier_cities": sub.TOP_ITEM_SUPPLIER_CITIES_SQL,
     "suppliers_of_top_items": sub.SUPPLIERS_OF_TOP_ITEMS_SQL,
-    "large_invoices": sub.LARGE_INVOICES_SQL,
-    "large_picked_invoices": sub.LARGE_PICKED_INVOICES_SQL,
-    "monthly_purchase_pivot": rsh.MONTHLY_PURCHASE_PIVOT_SQL,
     "purchase_order_method_pivot": rsh.PURCHASE_ORDER_METHOD_PIVOT_SQL,
-    "customer_addresses": rsh.CUSTOMER_ADDRESSES_SQL,
     "all_customer_addresses": rsh.ALL_CUSTOMER_ADDRESSES_SQL,
-    "country_codes": rsh.COUNTRY_CODES_SQL,
     "stock_item_attributes": rsh.STOCK_ITEM_ATTRIBUTES_SQL,
-    "top_lines_per_customer": rsh.TOP_LINES_PER_CUSTOMER_SQL,
     "top_products_per_customer": rsh.TOP_PRODUCTS_PER_CUSTOMER_SQL,
     "item_name_equals": lookups.ITEM_NAME_EQUALS_SQL,
     "delivery_method_in_list": lookups.DELIVERY_METHOD_IN_LIST_SQL,
@@ -160,7 +139,6 @@ ORACLE_SQL = {
     "supplier_purchase_order_counts": lookups.SUPPLIER_PURCHASE_ORDER_COUNTS_SQL,
     "largest_invoice_lines": lookups.LARGEST_INVOICE_LINES_SQL,
     "invoice_totals": sales.INVOICE_TOTALS_SQL,
-    "invoice_picked_totals": sales.INVOICE_PICKED_TOTALS_SQL,
     "invoice_amount_rollup": sales.INVOICE_AMOUNT_ROLLUP_SQL,
     "sales_by_country_month": sales.SALES_BY_COUNTRY_MONTH_SQL,
     "salesperson_monthly_sales": sales.SALESPERSON_MONTHLY_SALES_SQL,

@@ -37,9 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.conf.get("spark.master", "").startswith("local"):
-        root = tempfile.mkdtemp(prefix="quayside-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-checkpoints-"))
+        return _context_checkpoint_dir(spark)
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 

@@ -30,6 +30,7 @@ class Tables:
         self.suffix = suffix
         self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
@@ -44,6 +45,10 @@ class Tables:
             raise KeyError(f"table {name!r} was not given and no folder is set")
         return f"{self.folder}/{name}{self.suffix}"
 
+    def holds_frame(self, name: str) -> bool:
+        """Whether ``name`` was given as a DataFrame, and so has no path of its own."""
+        return name in self._given
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name!r}")

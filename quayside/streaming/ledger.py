@@ -2,7 +2,7 @@
 
 Both tables land as append-only Parquet files with repeated deliveries and
 rows that arrive months late.  The jobs read them with Structured Streaming:
-``dropDuplicates`` on the entry id keeps every id seen in the state store, so a
+``distinct_stream`` keeps every entry id seen in the state store, so a
 repeated delivery counts once however late it comes, and a streaming aggregate
 keeps the totals.  No watermark is used on purpose: a late row must still
 count, so no state can be dropped.  State lives in the RocksDB state store
@@ -31,27 +31,43 @@ from pyspark.sql import types as T
 
 from quayside.functions.money import MONEY_TOTAL
 from quayside.session import checkpoint_root
-from quayside.sources import ENTRY_KEYS, SCHEMAS, Source, Tables
+from quayside.sources import ENTRY_KEYS, SCHEMAS, Source, as_tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str,
+def read_table_stream(spark: SparkSession, source: Source, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` under ``folder`` with its declared schema.
+    """Stream the files of ``table`` with its declared schema, from where ``source`` keeps it.
 
-    A table is either a folder ``<table>.parquet/`` of part files, to which new
-    files are appended, or a single file ``<table>.parquet`` beside other tables.
+    A table is either a folder of part files, to which new files are appended,
+    or a single file, which may lie beside other tables.
     """
-    path = f"{folder.rstrip('/')}/{table}.parquet"
+    tables = as_tables(spark, source)
+    if tables.holds_frame(table):
+        raise ValueError(f"streaming jobs read files, but {table!r} was given as a DataFrame")
+    path = tables.path(table).rstrip("/")
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+
+
+def distinct_stream(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row of ``key`` and ``columns`` per key, however many copies a micro-batch holds.
+
+    Copies are first dropped within each part of the input that one task reads,
+    told by a number made from the file and its block, and only then across
+    parts.  So a key that fills a third of a micro-batch is spread over tasks.
+    """
+    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(1 << 16))
+    return (rows.select(key, *columns, part.alias("part")).dropDuplicates([key, "part"])
+            .drop("part").dropDuplicates([key]))
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -113,14 +129,6 @@ def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir or f"{checkpoint_root(spark)}/quayside-streams/{name}-{uuid.uuid4().hex}"
 
 
-def _folder(source: Source) -> str:
-    if isinstance(source, Tables):
-        if source.folder is None:
-            raise ValueError("streaming jobs read files; give a folder")
-        return source.folder
-    return source
-
-
 def streaming_monthly_totals(spark: SparkSession, source: Source, state_dir: str | None = None,
                              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
                              ) -> DataFrame:
@@ -132,10 +140,9 @@ def streaming_monthly_totals(spark: SparkSession, source: Source, state_dir: str
     """
     _use_rocksdb(spark)
     key = ENTRY_KEYS["customer_transactions"]
-    ledger = read_table_stream(spark, _folder(source), "customer_transactions",
+    ledger = read_table_stream(spark, source, "customer_transactions",
                                max_files_per_trigger)
-    totals = (ledger.select(key, "transaction_date", "transaction_amount")
-              .dropDuplicates([key])
+    totals = (distinct_stream(ledger, key, "transaction_date", "transaction_amount")
               .groupBy(F.year("transaction_date").alias("year"),
                        F.month("transaction_date").alias("month"))
               .agg(F.sum("transaction_amount").cast(MONEY_TOTAL).alias("total_amount"),
@@ -157,10 +164,9 @@ def streaming_stock_on_hand(spark: SparkSession, source: Source, state_dir: str
     """Net stock per item over distinct movements, kept current as movements stream in."""
     _use_rocksdb(spark)
     key = ENTRY_KEYS["stock_item_transactions"]
-    moves = read_table_stream(spark, _folder(source), "stock_item_transactions",
+    moves = read_table_stream(spark, source, "stock_item_transactions",
                               max_files_per_trigger)
-    stock = (moves.select(key, "stock_item_id", "quantity", "transaction_occurred_when")
-             .dropDuplicates([key])
+    stock = (distinct_stream(moves, key, "stock_item_id", "quantity", "transaction_occurred_when")
              .groupBy("stock_item_id")
              .agg(F.sum("quantity").cast("decimal(28,3)").alias("quantity_on_hand"),
                   F.count(F.lit(1)).alias("movement_count"),

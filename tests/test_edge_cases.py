@@ -68,7 +68,7 @@ def test_finalized_deliveries_inclusive_range_and_folded_methods(spark):
     assert got == [D(2013, 1, 1), D(2013, 1, 31)]
 
 
-def _latest_sales_brute_force(spark, t, n):
+def latest_sales_by_pairing(spark, t, n):
     ct = t.customer_transactions.toPandas()
     cu = t.customers.toPandas()[["customer_id", "customer_name"]]
     so = t.sales_orders.toPandas()[["customer_id", "salesperson_person_id"]]
@@ -93,9 +93,9 @@ def test_latest_sales_one_entry_fills_all_rows(spark):
                   people=people)
     got = [tuple(r) for r in sel.latest_sales(spark, t).collect()]
     assert len(got) == 10 and all(r[0] == "Big" for r in got)
-    assert got == _latest_sales_brute_force(spark, t, 10)
+    assert got == latest_sales_by_pairing(spark, t, 10)
     got14 = [tuple(r) for r in sel.latest_sales(spark, t, n=14).collect()]
-    assert got14 == _latest_sales_brute_force(spark, t, 14)
+    assert got14 == latest_sales_by_pairing(spark, t, 14)
 
 
 def test_monthly_totals_count_amount_once_per_line(spark):
@@ -196,12 +196,12 @@ def test_unpicked_order_gives_null_picked_total_and_is_dropped_by_inner_form(spa
     assert inner == [1]
 
 
-def test_pivot_reproduces_sample_and_fills_zeros(spark):
+def test_pivot_counts_and_fills_zeros(spark):
     names = ["Pellham Toys (Dunmore, QX)", "Pellham Toys (Ashvale, RT)", "PELLHAM TOYS (Kiln Bay, MO)",
              "Pellham Toys (Harrowgate, LN) ", "Pellham Toys (Ostry, VE)"]
     customers = frame(spark, "customer_id long, customer_name string",
                       [(i + 2, n) for i, n in enumerate(names)] + [(9, "Outside range")])
-    jan, feb, mar = [3, 1, 4, 2, 2], [7, 3, 4, 2, 1], [0, 0, 1, 0, 0]
+    jan, feb, mar = [1, 0, 2, 5, 1], [2, 6, 0, 1, 3], [0, 4, 0, 0, 0]
     rows, k = [], 0
     for day, counts in ((D(2013, 1, 15), jan), (D(2013, 2, 15), feb), (D(2013, 3, 1), mar)):
         for cid, c in zip(range(2, 7), counts):
@@ -219,23 +219,22 @@ def test_addresses_keep_equal_values_and_drop_nulls(spark):
     customers = frame(spark, "customer_id long, customer_name string, "
                              "delivery_address_line1 string, delivery_address_line2 string, "
                              "postal_address_line1 string, postal_address_line2 string",
-                      [(1, "Pellham Toys (Head Office)", "Shop 38", None, "PO Box 1", "PO Box 1"),
+                      [(1, "Pellham Toys (Head Office)", "Quay 4", None, "Locker 9", "Locker 9"),
                        (2, "Other", "x", "y", "z", "w")])
     t = Tables.of(spark, customers=customers)
     got = [tuple(r) for r in rsh.customer_addresses(spark, t).collect()]
-    assert got == [("Pellham Toys (Head Office)", "Shop 38"), ("Pellham Toys (Head Office)", "PO Box 1"),
-                   ("Pellham Toys (Head Office)", "PO Box 1")]
+    assert got == [("Pellham Toys (Head Office)", "Quay 4"), ("Pellham Toys (Head Office)", "Locker 9"),
+                   ("Pellham Toys (Head Office)", "Locker 9")]
 
 
-def test_country_codes_sample(spark):
+def test_country_codes_once_each_without_nulls(spark):
     cities = frame(spark, "city_id long, country_id long, country_name string, "
                           "iso_alpha3_code string, iso_numeric_code int",
-                   [(1, 1, "Afghanistan", "AFG", 4), (2, 1, "Afghanistan", "AFG", 4),
-                    (3, 3, "Albania", "ALB", 8), (4, 5, "Nowhere", None, None)])
+                   [(1, 1, "Ostland", "OST", 7), (2, 1, "Ostland", "OST", 7),
+                    (3, 3, "Merra", "MRR", 12), (4, 5, "Nowhere", None, None)])
     t = Tables.of(spark, cities=cities)
     got = sorted(tuple(r) for r in rsh.country_codes(spark, t).collect())
-    assert got == [(1, "Afghanistan", "4"), (1, "Afghanistan", "AFG"), (3, "Albania", "8"),
-                   (3, "Albania", "ALB")]
+    assert got == [(1, "Ostland", "7"), (1, "Ostland", "OST"), (3, "Merra", "12"), (3, "Merra", "MRR")]
 
 
 def test_top_lines_per_customer_counts(spark):

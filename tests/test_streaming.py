@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from quayside.plans import warehouse
+from quayside.sources import Tables
 from quayside.streaming import streaming_monthly_totals, streaming_stock_on_hand
 from tests.conftest import rows_of, run_oracle, same_rows
 from quayside.streaming.ledger import STREAMING_MONTHLY_TOTALS_SQL
@@ -60,3 +62,10 @@ def test_stock_stream_equals_batch_stock_on_hand(spark, folder_odd, tmp_path):
 def test_stream_reads_a_single_file_table(spark, folder_tiny):
     got = rows_of(streaming_monthly_totals(spark, folder_tiny))
     same_rows(got, run_oracle(STREAMING_MONTHLY_TOTALS_SQL, folder_tiny))
+
+
+def test_stream_reads_the_path_that_the_catalog_names(spark, folder_tiny, folder_sf001):
+    tables = Tables(spark, folder_tiny, paths={"customer_transactions": f"{folder_sf001}/customer_transactions.parquet"})
+    same_rows(rows_of(streaming_monthly_totals(spark, tables)), run_oracle(STREAMING_MONTHLY_TOTALS_SQL, folder_sf001))
+    with pytest.raises(ValueError, match="DataFrame"):
+        streaming_monthly_totals(spark, Tables.of(spark, customer_transactions=tables.customer_transactions))
