@@ -96,36 +96,30 @@ def link_checks(spark: SparkSession, source: Source) -> DataFrame:
     One row per link: ``orphan_rows`` counts referencing rows and
     ``orphan_keys`` distinct missing values; both are 0 for a sound link.
     All links share one plan.  Each table is scanned once and emits one
-    tagged reference per link column; references are counted per value in one
-    aggregate (a value used by a third of a table costs one row per task), then
-    meet the tagged keys of every parent table in a single anti-join.
+    reference per link column, tagged with the link's number; references are
+    counted per value in one aggregate (a value used by a third of a table costs
+    one row per task), then meet the keys of the parent tables in one anti-join.
     """
     t = as_tables(spark, source)
-    tags = ["table_name", "column_name", "parent_table"]
-    by_table: dict[str, list[tuple[str, str]]] = {}
-    for table, column, parent, _ in LINKS:
-        by_table.setdefault(table, []).append((column, parent))
-    refs = reduce(DataFrame.unionAll, [
-        t.table(table)
-        .select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.lit(parent).alias("parent_table"), F.col(column).alias("ref"))
-            for column, parent in links])).alias("link"))
-        .select("link.*")
-        .where(F.col("ref").isNotNull())
-        for table, links in by_table.items()])
+    links = spark.createDataFrame([(n, *link[:3]) for n, link in enumerate(LINKS)],
+                                  "link int, table_name string, column_name string, parent_table string")
     parents = sorted({(parent, key) for _, _, parent, key in LINKS})
+    by_table: dict[str, list[Column]] = {}
+    for n, (table, column, parent, key) in enumerate(LINKS):
+        by_table.setdefault(table, []).append(F.struct(
+            F.lit(n).alias("link"), F.lit(parents.index((parent, key))).alias("parent"), F.col(column).alias("ref")))
+    refs = reduce(DataFrame.unionAll, [
+        t.table(table).select(F.explode(F.array(*found)).alias("found")).select("found.*").where("ref is not null")
+        for table, found in by_table.items()])
     keys = reduce(DataFrame.unionAll, [
-        t.table(parent).select(F.lit(parent).alias("parent_table"), F.col(key).alias("ref"))
-        for parent, key in parents]).distinct()
-    missing = (refs.groupBy(*tags, "ref").agg(F.count(F.lit(1)).alias("uses"))
-               .join(keys, ["parent_table", "ref"], "left_anti")
-               .groupBy(*tags)
+        t.table(parent).select(F.lit(n).alias("parent"), F.col(key).alias("ref"))
+        for n, (parent, key) in enumerate(parents)]).distinct()
+    missing = (refs.groupBy("link", "parent", "ref").agg(F.count(F.lit(1)).alias("uses"))
+               .join(keys, ["parent", "ref"], "left_anti")
+               .groupBy("link")
                .agg(F.sum("uses").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")))
-    links = spark.createDataFrame([link[:3] for link in LINKS], "table_name string, "
-                                  "column_name string, parent_table string")
-    return (links.join(missing, tags, "left")
-            .select(*tags,
+    return (links.join(missing, "link", "left")
+            .select("table_name", "column_name", "parent_table",
                     F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
                     F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys")))
 

@@ -158,17 +158,24 @@ def top_lines_per_customer(spark: SparkSession, source: Source, n: int = 2,
 def top_products_per_customer(spark: SparkSession, source: Source, n: int = 2) -> DataFrame:
     """Each customer's ``n`` dearest distinct stock items, with the latest date at that price.
 
-    Per customer and item the highest price paid and the latest order date at
-    that price come from one partial aggregate (the max of a (price, date)
-    struct); the per-customer ranking then runs over at most one row per item.
+    Price and order date are packed into one number, price first, so that its
+    maximum per customer and item is the highest price with the latest date at
+    that price; numbers aggregate by hashing, where structs would need a sort.
+    The ranking per customer then runs over at most one row per item.
     """
     t = as_tables(spark, source)
     lines = (t.order_lines.where(F.col("unit_price").isNotNull())
              .select("order_id", "stock_item_id", "unit_price")
              .join(t.sales_orders.select("order_id", "customer_id", "order_date"), "order_id"))
-    per_item = (lines.groupBy("customer_id", "stock_item_id")
-                .agg(F.max(F.struct("unit_price", "order_date")).alias("best"))
-                .select("customer_id", "stock_item_id", "best.unit_price", "best.order_date"))
+    days, whole = 10_000_000, "decimal(38,0)"  # a day's place below the price in cents
+    day = F.unix_date("order_date") + days // 2
+    packed = (F.col("unit_price") * 100).cast(whole) * days + F.coalesce(day, F.lit(0))
+    best = F.col("best")
+    per_item = (lines.groupBy("customer_id", "stock_item_id").agg(F.max(packed.cast(whole)).alias("best"))
+                .withColumn("day", F.pmod(best, F.lit(days)).cast("int"))
+                .select("customer_id", "stock_item_id",
+                        ((best - F.col("day")) / (100 * days)).cast("decimal(18,2)").alias("unit_price"),
+                        F.when(F.col("day") > 0, F.date_from_unix_date(F.col("day") - days // 2)).alias("order_date")))
     best = top_n_per_group(per_item, ["customer_id"], n,
                            [F.col("unit_price").desc(), F.col("stock_item_id")])
     return (best.join(t.customers.select("customer_id", "customer_name"), "customer_id")

@@ -103,3 +103,28 @@ def test_hot_customer_partition_is_split_at_run_time(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_row_checks_never_shuffle_wide_rows(no_aqe, folder_sf001):
+    """One scan per table, and exchanges carry keys, fingerprints and counts only."""
+    from quayside.plans.quality import checks_of, repeated_deliveries
+    from quayside.sources import Tables
+
+    ledger = Tables(no_aqe, folder_sf001).customer_transactions
+    for df, scans in ((checks_of(ledger, "customer_transactions"), 1), (repeated_deliveries(no_aqe, folder_sf001), 2)):
+        plan = plan_text(df)
+        assert plan.count("FileScan parquet") == scans and "Join" not in plan
+
+
+def test_text_and_pairs_are_aggregated_by_hashing(no_aqe, folder_sf001):
+    for name in ("stock_movement_monthly", "top_products_per_customer"):
+        assert "SortAggregate" not in plan_text(REPORTS[name](no_aqe, folder_sf001)), name
+
+
+def test_few_rows_meet_people_customers_and_the_calendar(no_aqe, folder_sf001):
+    idle = plan_text(REPORTS["idle_salespeople"](no_aqe, folder_sf001))
+    assert idle.count("HashAggregate") >= 4  # the day's sellers are told apart before the anti-join
+    largest = plan_text(REPORTS["largest_payment_customers"](no_aqe, folder_sf001))
+    assert largest.count("FileScan parquet") == 2
+    sketch = plan_text(REPORTS["approx_distinct_buyers_per_item"](no_aqe, folder_sf001))
+    assert sketch.count("FileScan parquet") == 1
