@@ -80,3 +80,48 @@ def lowest_price_items(spark: SparkSession, source: Source) -> DataFrame:
     items = as_tables(spark, source).stock_items.select("stock_item_id", "stock_item_name", "unit_price")
     lowest = items.agg(F.min("unit_price").alias("unit_price"))
     return items.join(F.broadcast(lowest), "unit_price").select("stock_item_id", "stock_item_name", "unit_price")
+
+
+def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of the customers first won in each month buy again in each later month.
+
+    Every cohort has a row for each month up to the latest sale of all, also
+    where nobody bought.  Sales collapse to one row per customer and month first.
+    """
+    bought = _sales(as_tables(spark, source)).select(
+        "customer_id", F.trunc("invoice_date", "month").alias("month")).distinct()
+    won = bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+
+    def after(month):
+        return F.months_between(month, F.col("cohort_month")).cast("int")
+
+    active = (bought.join(won, "customer_id").groupBy("cohort_month", after(F.col("month")).alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    latest = bought.agg(F.max("month")).scalar()
+    cohorts = won.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")).select(
+        "cohort_month", F.explode(F.sequence(F.lit(0), after(latest))).alias("months_after"), "cohort_size")
+    customers = F.coalesce("active_customers", F.lit(0))
+    return (cohorts.join(active, ["cohort_month", "months_after"], "left")
+            .select("cohort_month", "months_after", "cohort_size", customers.alias("active_customers"),
+                    (customers / F.col("cohort_size")).alias("retention")))
+
+
+def supplier_delivery_performance(spark: SparkSession, source: Source) -> DataFrame:
+    """Finalised purchase orders per supplier and month, and the share delivered in time.
+
+    An order in several deliveries is complete with the last one.  Orders without
+    an expected date are not due, and finalised orders without a delivery are late.
+    """
+    t = as_tables(spark, source)
+    complete = t.purchase_deliveries.groupBy("purchase_order_id").agg(F.max("delivered_date").alias("complete"))
+    orders = (t.purchase_orders.where("is_order_finalized")
+              .select("purchase_order_id", "supplier_id", "order_date", "expected_delivery_date")
+              .join(complete, "purchase_order_id", "left"))
+    due = F.count("expected_delivery_date")
+    in_time = F.count_if(F.col("complete") <= F.col("expected_delivery_date"))
+    monthly = orders.groupBy("supplier_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("finalised_orders"), due.alias("due_orders"), in_time.alias("on_time_orders"),
+        F.try_divide(in_time, due).alias("on_time_share"))
+    return (monthly.join(t.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+            .select("supplier_id", "supplier_name", "year", "month", "finalised_orders", "due_orders", "on_time_orders",
+                    "on_time_share"))

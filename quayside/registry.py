@@ -78,6 +78,8 @@ REPORTS = {
     "slow_selling_items": direct_reports.slow_selling_items,
     "top_item_delivery_cities": direct_reports.top_item_delivery_cities,
     "lowest_price_items": direct_reports.lowest_price_items,
+    "customer_retention": direct_reports.customer_retention,
+    "supplier_delivery_performance": direct_reports.supplier_delivery_performance,
     # invoice and order analytics
     "invoice_totals": sales.invoice_totals,
     "invoice_picked_totals": sales.invoice_picked_totals,

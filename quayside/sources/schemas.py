@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve wholesale tables.
+"""Declared schemas of the wholesale tables.
 
 Tables are always read with these schemas rather than inferred ones, so a
 column stored with another type fails at read time instead of changing the
@@ -102,6 +102,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("supplier_reference", TEXT), ("is_order_finalized", FLAG), ("comments", TEXT),
         ("last_edited_when", WHEN),
     ),
+    "purchase_deliveries": _schema(
+        ("purchase_delivery_id", ID), ("purchase_order_id", ID), ("delivered_date", DATE),
+        ("delivery_note_number", TEXT),
+    ),
 }
 
 # Columns that must never hold NULL, per table.
@@ -147,7 +151,9 @@ ENTRY_KEYS: dict[str, str] = {
     "stock_item_transactions": "stock_item_transaction_id",
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+#: The tables of the trading system itself, which ``table_checks`` covers.  Goods receipts
+#: (``purchase_deliveries``) come from the warehouse and are read by one report only.
+TABLE_NAMES: tuple[str, ...] = tuple(REQUIRED)
 
 
 def key_column(table: str) -> str:

@@ -31,7 +31,14 @@ def world(spark):
             (1, "Tin boat", 1, M("9.00")), (2, "Oak crate", 1, M("2.00")), (3, "Oak crate", 2, M("2.00")),
             (4, "Brass bell", 2, M("30.00"))]),
         suppliers=frame("supplier_id long, supplier_name string", [(1, "Norr"), (2, "Wick"), (3, "Idle Ltd")]),
-        purchase_orders=frame("purchase_order_id long, supplier_id long", [(1, 1), (2, 1), (3, 2)]),
+        purchase_orders=frame("purchase_order_id long, supplier_id long, order_date date, expected_delivery_date date, "
+                              "is_order_finalized boolean", [
+            (1, 1, D(2015, 1, 2), D(2015, 1, 9), True), (2, 1, D(2015, 1, 5), D(2015, 1, 9), True),
+            (3, 2, D(2015, 2, 1), None, True), (4, 1, D(2015, 1, 6), D(2015, 1, 9), True),
+            (5, 2, D(2015, 2, 1), D(2015, 2, 9), False)]),
+        # order 1 came in time, order 2 in two parts of which one was late, order 4 never
+        purchase_deliveries=frame("purchase_delivery_id long, purchase_order_id long, delivered_date date", [
+            (1, 1, D(2015, 1, 9)), (2, 2, D(2015, 1, 8)), (3, 2, D(2015, 1, 10)), (4, 5, D(2015, 2, 2))]),
         customers=frame("customer_id long, customer_name string, bill_to_customer_id long, phone_number string, "
                         "delivery_city_id long", [(1, "Ames", 1, "11", 70), (2, "Berg", 1, "22", 71), (3, "Cole", 3, "33", 71)]),
         cities=frame("city_id long, city_name string, country_id long", [(70, "Arn", 1), (71, "Bel", 2)]),
@@ -90,6 +97,8 @@ EXPECTED = {
                                         (*JAN, 4, "Brass bell", M("90.00"), D(2015, 1, 9), 3)},
     direct_reports.top_item_delivery_cities: {(70, "Arn", 6, "Max Pack"), (71, "Bel", 8, None)},
     direct_reports.lowest_price_items: {(2, "Oak crate", M("2.00")), (3, "Oak crate", M("2.00"))},
+    direct_reports.customer_retention: {(D(2015, 1, 1), 0, 2, 2, 1.0), (D(2015, 1, 1), 1, 2, 1, 0.5)},
+    direct_reports.supplier_delivery_performance: {(1, "Norr", *JAN, 3, 3, 1, 1 / 3), (2, "Wick", *FEB, 1, 0, 0, None)},
     sales.invoice_picked_totals: {(100, 10, M("100.00")), (101, 11, M("90.00")), (102, 11, M("90.00")), (103, 12, None)},
     sales.bill_to_account_sales: {(1, "Ames", *JAN, M("160.00"), 2), (1, "Ames", *FEB, M("120.00"), 1)},
     # 50 of 100 without tax; a credit note takes 15 of 30 off 45 of 90
@@ -102,7 +111,7 @@ EXPECTED = {
     lookups.customers_without_invoices: {(3, "Cole")},
     lookups.unpicked_orders: {(12,)},
     lookups.order_line_amounts: {(1, 10, M("100.00"), M("100.00")), (2, 11, M("120.00"), M("90.00")), (3, 12, None, None)},
-    lookups.supplier_purchase_order_counts: {(1, "Norr", 2), (2, "Wick", 1), (3, "Idle Ltd", 0)},
+    lookups.supplier_purchase_order_counts: {(1, "Norr", 3), (2, "Wick", 2), (3, "Idle Ltd", 0)},
     lookups.invoice_salesperson_lookup: {(100, 5, "Una Sell"), (101, 5, "Una Sell"), (102, 5, "Una Sell"), (103, 99, None)},
     warehouse.approx_distinct_buyers_per_item: {(1, 2.0), (4, 1.0)},
 }
