@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +53,7 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lowers = '"type": "Lowercase"' in self.held or '"type":"Lowercase"' in self.held
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids of 4 bytes each
 
     def _learn(self, words: list[str], together: int = 5000) -> None:
         """Encodes new words, many in one call, and parts the tokens by where they begin."""
@@ -64,8 +63,8 @@ class WordTokenizer:
             ends = np.cumsum([len(w) + 1 for w in some])
             word = np.searchsorted(ends, [begin for begin, _ in found.offsets], "right")
             cuts = np.searchsorted(word, np.arange(len(some) + 1)).tolist()
-            ids = found.ids
-            self.known.update(zip(some, (ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+            ids = np.array(found.ids, np.uint32).tobytes()
+            self.known.update(zip(some, (ids[4 * a : 4 * b] for a, b in zip(cuts[:-1], cuts[1:]))))
 
     def encode_texts(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each whole text, followed by ``end``."""
@@ -79,8 +78,8 @@ class WordTokenizer:
             self.known.clear()
         self._learn([w for w in words if w not in self.known])
         tokens = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter(chain.from_iterable(tokens), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        flat = np.frombuffer(b"".join(tokens), np.uint32)
         every = flat[spread(np.cumsum(sizes) - sizes, sizes, coded.numbers)]
         ends = np.concatenate(([0], np.cumsum(sizes[coded.numbers])))[coded.begins]
         return [np.append(every[a:b], np.uint32(end)) for a, b in zip(ends[:-1], ends[1:])]

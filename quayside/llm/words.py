@@ -15,11 +15,15 @@ import pyarrow.compute as pc
 
 #: Marks of a word's begin and end among its code points; both are no characters.
 BEGIN, END = 0x110000, 0x110001
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """(start, length) of runs of texts with about ``most`` bytes each, at least one text."""
+    """(start, length) of runs of texts with about ``most`` bytes each, at least one text.
+
+    After the last run, memory that Arrow holds in reserve goes back to the system,
+    as workers live on from stage to stage.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(sizes), 0
     while start < len(sizes):
@@ -27,6 +31,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
         yield start, stop - start
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
