@@ -7,11 +7,11 @@
 2. Texts that agree in a whole band of their signatures become candidates.  Each
    is tied only to the least text of the band's bucket, so buckets of any size
    give one row per text; connected candidates form a cluster.
-3. Inside a cluster, texts are compared exactly by their sets of shingles, but
-   only until they belong together: a class needs no link twice.  Clusters of
-   more than ``CHUNK`` texts are handled in chunks, whose classes go on with some
-   members each and meet again, until one chunk holds what is left; what does not
-   shrink that way is compared chunk by chunk.
+3. Inside a cluster, texts are compared exactly by their sets of shingles, every
+   two that do not belong together yet: a class needs no link twice.  Clusters of
+   more than ``CHUNK`` texts are first handled in chunks, whose classes go on with
+   some members each and meet again.  That joins most texts cheaply; then whatever
+   lies outside a cluster's largest class meets all its texts, chunk by chunk.
 
 Equal texts are compared once.  NULL texts count as empty, and all texts without
 words that are equal form a class.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import components
@@ -35,10 +35,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 PLACES = BANDS * ROWS
 CHUNK = 2048
-#: Members of a class that later texts are compared with.
+#: Members of a class that go on to meet those of other chunks, before the rest is compared.
 LEADERS = 64
-#: Texts whose signatures agree less than this are not compared exactly.
-HOPE = 0.6
+#: Shingles are first compared by this many of their highest bits.
+COARSE = 20
 
 
 def shingle_sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -94,7 +94,7 @@ def _bands(signs: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Per document its text's key; once per text and partition also bands, signature and shingles."""
+    """Per document its text's key; once per text and partition also bands and shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -107,21 +107,17 @@ def _signed(docs: DataFrame) -> DataFrame:
             for start, count in text_slices(batch["text"]):
                 own = new[start : start + count]
                 sets = shingle_sets(batch["text"].slice(start, count).filter(pa.array(own)))
-                signs = signatures(sets)
-                bands = [b if len(s[0]) else None for b, s in zip(_bands(signs), sets)]
-                held = [(b, s.astype(np.uint8).tobytes(), (keys >> np.uint64(32)).astype("<u4").tobytes())
-                        for b, s, (keys, _) in zip(bands, signs, sets)]
-                rows, at = [(None, None, None)] * count, np.flatnonzero(own)
-                for k, row in zip(at.tolist(), held):
-                    rows[k] = row
-                bands, signs, shingles = zip(*rows)
+                rows = [(None, None)] * count
+                for k, band, (shingles, _) in zip(np.flatnonzero(own).tolist(), _bands(signatures(sets)), sets):
+                    rows[k] = (band if len(shingles) else None, (shingles >> np.uint64(32)).astype("<u4").tobytes())
+                bands, held = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(start, count), batch["key"].slice(start, count),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(signs, pa.binary()),
-                     pa.array(shingles, pa.binary())], ["doc_id", "key", "bands", "signature", "shingles"])
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(held, pa.binary())],
+                    ["doc_id", "key", "bands", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, key long, bands array<long>, signature binary, shingles binary")
+    return docs.mapInArrow(sign, f"doc_id {kind}, key long, bands array<long>, shingles binary")
 
 
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -134,53 +130,56 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return both / (len(one) + len(other) - both)
 
 
-def link_texts(keys: list[int], signs: np.ndarray, sets: list[np.ndarray]) -> tuple[list[tuple[int, int]], list[int]]:
-    """Links that join all similar texts into classes, and the members that stand for them."""
-    root = list(range(len(keys)))
-    leaders: list[int] = []
-    size: dict[int, int] = {}
-    matrix = np.empty_like(signs)
-    links = []
-
-    def find(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    for k in range(len(keys)):
-        agree = (matrix[: len(leaders)] == signs[k]).mean(1)
-        for at in np.flatnonzero(agree >= HOPE)[np.argsort(-agree[agree >= HOPE], kind="stable")].tolist():
-            mine, its = find(k), find(leaders[at])
-            if mine != its and similarity(sets[k], sets[leaders[at]]) >= SIMILARITY:
-                links.append((keys[k], keys[leaders[at]]))
-                root[mine] = its
-                size[its] = size.get(its, 0) + size.pop(mine, 0)
-        if size.get(find(k), 0) < LEADERS:
-            size[find(k)] = size.get(find(k), 0) + 1
-            matrix[len(leaders)] = signs[k]
-            leaders.append(k)
-    return links, [keys[k] for k in leaders]
+def link_texts(sets: list[np.ndarray], classes: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between places in ``sets`` that join all similar texts, and the classes they then form.
+
+    Texts of one class in ``classes`` belong together already.  Each text outside
+    the largest class is compared with all others, so no two texts stay apart
+    uncompared.  Equal highest bits of shingles bound what two texts can share;
+    only where that reaches far enough are the shingles themselves compared.
+    """
+    names, own = np.unique(classes, return_inverse=True)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    coarse = np.concatenate(sets) >> np.uint32(32 - COARSE)
+    begins, mark = np.cumsum(sizes) - sizes, np.zeros(1 << COARSE, np.uint8)
+    waiting, links = np.ones(len(sets), bool), []
+    while len(left := np.flatnonzero(waiting & (own != np.bincount(own).argmax()))):
+        k = left[0]
+        waiting[k] = False
+        mine = coarse[begins[k] : begins[k] + sizes[k]]
+        mark[mine] = 1
+        most = np.add.reduceat(mark[coarse], begins, dtype=np.int64)
+        mark[mine] = 0
+        near = (most >= SIMILARITY * np.maximum(sizes, sizes[k]) - 1e-6) & (own != own[k])
+        for other in np.flatnonzero(near).tolist():
+            if own[other] != own[k] and similarity(sets[k], sets[other]) >= SIMILARITY:
+                links.append((k, other))
+                own[own == own[other]] = own[k]
+    return links, names[own]
 
 
 def _linked(groups: DataFrame) -> DataFrame:
-    """Rows (a, b) for links inside groups, and (a, NULL) for the members that stand for their classes."""
+    """Rows (cluster, a, b) for links inside groups, and (cluster, a, NULL, class) for members that stand for a class."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def done() -> pa.RecordBatch:
             group = {row[1]: row for row in held}
-            links, leaders = link_texts(list(group), np.frombuffer(b"".join(r[2] for r in group.values()), np.uint8)
-                                        .reshape(len(group), PLACES),
-                                        [np.frombuffer(r[3], "<u4") for r in group.values()])
-            a, b = zip(*links, *((key, None) for key in leaders))
-            cluster = pa.array([held[0][4]] * len(a), pa.int64())
-            return pa.RecordBatch.from_arrays([cluster, pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                              ["cluster", "a", "b"])
+            keys = np.array(list(group), np.int64)
+            links, classes = link_texts([np.frombuffer(r[2], "<u4") for r in group.values()],
+                                        np.array([r[3] for r in group.values()], np.int64))
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            order = np.argsort(classes, kind="stable")
+            _, first, sizes = np.unique(classes[order], return_index=True, return_counts=True)
+            stand = order[np.arange(len(order)) - np.repeat(first, sizes) < LEADERS]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([held[0][4]] * (len(a) + len(stand)), pa.int64()), pa.array(np.append(keys[a], keys[stand])),
+                 pa.array([*keys[b].tolist(), *[None] * len(stand)], pa.int64()),
+                 pa.array([*[None] * len(a), *classes[stand].tolist()], pa.int64())], ["cluster", "a", "b", "class"])
 
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("group", "key", "signature", "shingles", "cluster"))):
+            for row in zip(*(batch[c].to_pylist() for c in ("group", "key", "shingles", "class", "cluster"))):
                 if held and row[0] != held[0][0]:
                     yield done()
                     held.clear()
@@ -189,7 +188,7 @@ def _linked(groups: DataFrame) -> DataFrame:
             yield done()
 
     return (groups.repartition("group").sortWithinPartitions("group", "key")
-            .mapInArrow(link, "cluster long, a long, b long"))
+            .mapInArrow(link, "cluster long, a long, b long, class long"))
 
 
 def _candidate_clusters(texts: DataFrame) -> DataFrame:
@@ -203,36 +202,54 @@ def _candidate_clusters(texts: DataFrame) -> DataFrame:
                    .unionByName(hung.select(F.col("b").alias("key"), F.col("b").alias("cluster")).distinct()))
 
 
+def _chunks(count: str) -> Column:
+    return F.ceil(F.col(count) / CHUNK).cast("int")
+
+
 def _links(texts: DataFrame) -> DataFrame:
     """Links (a, b) between keys of similar texts, enough to join every class."""
-    payload = texts.where(F.col("shingles").isNotNull()).select("key", "signature", "shingles")
-    members, links, turn, left = _candidate_clusters(texts), [], 0, None
+    payload = texts.where(F.col("shingles").isNotNull()).select("key", "shingles")
+    every = _candidate_clusters(texts)
+    members, links, turn, left = every.withColumn("class", F.col("key")), None, 0, None
     while True:
         turn += 1
-        sizes = members.groupBy("cluster").count().select(
-            "cluster", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks"))
+        sizes = members.groupBy("cluster").count().select("cluster", _chunks("count").alias("chunks"))
+        if turn == 1:
+            large = written(sizes.where("chunks > 1").select("cluster"))
         rows = members.join(sizes, "cluster").withColumn(
-            "chunk", F.pmod(F.xxhash64("key", F.lit(turn)), F.col("chunks")).cast("int"))
+            "group", F.xxhash64("cluster", F.pmod(F.xxhash64("key", F.lit(turn)), F.col("chunks"))))
         waiting = rows.where("chunks > 1").count()
-        apart = left is not None and waiting > 0.8 * left
-        if apart:  # every chunk meets every other one
-            other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-            rows = rows.select("*", other.alias("other")).withColumn(
-                "group", F.xxhash64("cluster", F.least("chunk", "other"), F.greatest("chunk", "other")))
-        else:
-            rows = rows.withColumn("group", F.xxhash64("cluster", "chunk"))
-        wanted = broadcast_if_small(rows.select("cluster", "key", "group"))
-        found = written(_linked(payload.join(wanted, "key")))
-        links.append(found.where("b is not null").select("a", "b"))
-        if apart or not waiting:
+        found = written(_linked(payload.join(broadcast_if_small(rows.select("cluster", "key", "class", "group")), "key")))
+        new = found.where("b is not null").select("a", "b")
+        links = new if links is None else links.unionByName(new)
+        if not waiting or left is not None and waiting > 0.8 * left:
             break
-        large = sizes.where("chunks > 1").select("cluster")
-        members = written(found.where("b is null").select(F.col("a").alias("key"), "cluster").join(large, "cluster", "left_semi"))
+        members = written(found.where("b is null").select(F.col("a").alias("key"), "cluster", "class")
+                          .join(sizes.where("chunks > 1").select("cluster"), "cluster", "left_semi"))
         left = waiting
-    every = links[0]
-    for more in links[1:]:
-        every = every.unionByName(more)
-    return every
+    if large.isEmpty():
+        return links
+    meeting = _apart(every.join(large, "cluster", "left_semi"), links)
+    return links.unionByName(written(_linked(payload.join(broadcast_if_small(meeting), "key")))
+                             .where("b is not null").select("a", "b"))
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups in which every two members of a cluster meet, unless both are in its largest class."""
+    roots = components(links).select(F.col("a").alias("key"), F.col("b").alias("root"))
+    rows = written(members.join(roots, "key", "left").select("cluster", "key", F.coalesce("root", "key").alias("class")))
+    classes = rows.groupBy("cluster", "class").count()
+    sizes = classes.groupBy("cluster").agg(F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("all")).select(
+        "cluster", F.col("most.class").alias("largest"), F.col("most.count").alias("inside"),
+        (F.col("all") - F.col("most.count")).alias("outside")).where("outside > 0")
+    inside, outside = F.col("class") == F.col("largest"), _chunks("outside")
+    own = F.pmod(F.xxhash64("key"), F.when(inside, _chunks("inside")).otherwise(outside)).cast("int")
+    met = F.when(inside, outside).otherwise(outside + _chunks("inside"))
+    return (rows.join(sizes, "cluster")
+            .withColumn("chunk", own + F.when(inside, outside).otherwise(0))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+            .select("cluster", "key", "class",
+                    F.xxhash64("cluster", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group")))
 
 
 def _rooted(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

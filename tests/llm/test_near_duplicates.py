@@ -56,6 +56,18 @@ def test_classes_equal_all_pairs(documents, monkeypatch, chunk):
     assert {tuple(sorted(ids)) for ids in found.values()} == classes(rows)
 
 
+@pytest.mark.parametrize("chunk", [2048, 50])
+def test_an_original_joins_hundreds_of_copies_that_differ_from_each_other(documents, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
+    words, copies = [f"word{k}" for k in range(500)], []
+    for copy in range(300):
+        draw = random.Random(copy)
+        changed = set(draw.sample(range(5, 495, 10), 10))
+        copies.append((copy, " ".join(f"new{copy}" if k in changed else w for k, w in enumerate(words))))
+    rows = near_duplicate_classes(documents([*copies, (300, " ".join(words))])).collect()
+    assert {(r.class_id, r.class_size) for r in rows} == {(0, 301)}
+
+
 def test_one_row_per_class_stays(documents):
     text = sentence("en", 100, 1)
     rows = [(1, text), (1, text), (2, text + " more"), (3, "x"), (3, "y"), (None, None), (None, "")]
