@@ -1,9 +1,9 @@
 """Classes of nearly equal texts: at least 0.8 of their five-word shingles in common.
 
 1. ProbMinHash gives each text a signature.  Every shingle sends arrivals to
-   random places of the signature, as a Poisson process whose rate is the
-   shingle's weight (1 and the logarithm of its count); each place keeps the
+   random places of the signature, as a Poisson process; each place keeps the
    earliest, and a shingle stops once its next arrival comes too late for all.
+   All distinct shingles weigh the same, as they do in the exact comparison.
 2. Texts that agree in a whole band of their signatures become candidates.  Each
    is tied only to the least text of the band's bucket, so buckets of any size
    give one row per text; connected candidates form a cluster.
@@ -41,8 +41,8 @@ LEADERS = 64
 COARSE = 20
 
 
-def shingle_sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the hashes of its distinct shingles in order, and how often each occurs.
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, the hashes of its distinct shingles in order.
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
@@ -58,29 +58,28 @@ def shingle_sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
             found = runs[begin : end - SHINGLE + 1]
         else:
             found = mixed(keys[begin:end].cumsum()[-1:] * np.uint64(end - begin + 1))
-        out.append(np.unique(found, return_counts=True))
+        out.append(np.unique(found))
     return out
 
 
-def signatures(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """ProbMinHash signatures, one row of PLACES shingle marks per set; a set without shingles has zeros."""
-    sizes = np.array([len(keys) for keys, _ in sets], np.int64)
+    sizes = np.array([len(keys) for keys in sets], np.int64)
     text = np.repeat(np.arange(len(sets)), sizes)
-    keys = np.concatenate([k for k, _ in sets] or [np.empty(0, np.uint64)])
-    rate = 1 + np.log(np.concatenate([c for _, c in sets] or [np.empty(0)]))
+    keys = np.concatenate(sets or [np.empty(0, np.uint64)])
     first = np.full((len(sets), PLACES), np.iinfo(np.uint64).max)
     flat, time, turn = first.reshape(-1), np.zeros(len(keys)), 0
     while len(keys):
         turn += 1
         drawn = mixed(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
-        time = time - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / rate
+        time = time - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         place = text * PLACES + (mixed(drawn) % np.uint64(PLACES)).astype(np.int64)
         arrival = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
         np.minimum.at(flat, place, arrival | (keys & np.uint64(0xFFFFFFFF)))
         own, back = np.unique(text, return_inverse=True)
         latest = (first[own].max(1) >> np.uint64(32))[back]
         early = (arrival >> np.uint64(32)) < latest
-        keys, rate, text, time = keys[early], rate[early], text[early], time[early]
+        keys, text, time = keys[early], text[early], time[early]
     return np.where(sizes[:, None] > 0, first & np.uint64(0xFFFFFFFF), 0).astype(np.uint32)
 
 
@@ -108,7 +107,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 own = new[start : start + count]
                 sets = shingle_sets(batch["text"].slice(start, count).filter(pa.array(own)))
                 rows = [(None, None)] * count
-                for k, band, (shingles, _) in zip(np.flatnonzero(own).tolist(), _bands(signatures(sets)), sets):
+                for k, band, shingles in zip(np.flatnonzero(own).tolist(), _bands(signatures(sets)), sets):
                     rows[k] = (band if len(shingles) else None, (shingles >> np.uint64(32)).astype("<u4").tobytes())
                 bands, held = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

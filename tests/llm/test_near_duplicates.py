@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from quayside.llm import near_duplicates
@@ -68,6 +69,13 @@ def test_an_original_joins_hundreds_of_copies_that_differ_from_each_other(docume
     assert {(r.class_id, r.class_size) for r in rows} == {(0, 301)}
 
 
+def test_repeated_passages_do_not_part_texts_with_the_same_shingles():
+    words = [f"word{k}" for k in range(40)]
+    plain, repeated = near_duplicates.signatures(near_duplicates.shingle_sets(
+        pa.array([" ".join(words * 2), " ".join(words * 150)])))
+    assert (plain == repeated).all()
+
+
 def test_one_row_per_class_stays(documents):
     text = sentence("en", 100, 1)
     rows = [(1, text), (1, text), (2, text + " more"), (3, "x"), (3, "y"), (None, None), (None, "")]
