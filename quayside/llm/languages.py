@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.samples import STEPS, shares_by_size
+from quayside.llm.samples import STEPS
 from quayside.llm.tables import corpus_table, fold
 from quayside.llm.words import BEGIN, CodedTexts, code_words, grams, spelled, text_slices
 
@@ -31,6 +31,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: About how many bytes of labelled text each language's model is fitted on, at most.
 SAMPLE_BYTES = 1 << 20
+#: Where a language has more text than that, no document gives more letters than one part in so many.
+SAMPLE_PARTS = 64
 
 
 def _letters(texts: pa.Array) -> CodedTexts:
@@ -191,16 +193,28 @@ def _calibrate(models: LanguageModels, texts: dict[str, pa.Array]) -> None:
 
 
 def language_models(docs: DataFrame, most_bytes: int = SAMPLE_BYTES) -> LanguageModels:
-    """Models of every ``lang`` value, fitted on a bounded sample outside the held-out quarter of ids."""
+    """Models of every ``lang`` value, fitted on a bounded sample outside the held-out quarter of ids.
+
+    Long texts give only their beginning where a language has more text than it
+    needs, so they cannot take the place of all others.  Each language gives at
+    least the document whose id has the least hash.
+    """
     known = docs.select("doc_id", "lang", "text").where(
         (fold("doc_id", 4) != 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    shares = shares_by_size(known, "lang", "text", most_bytes)
-    chosen = F.lit(False)
-    for lang, share in shares.items():
-        chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(STEPS)) < int(STEPS * share))
-    rows = known.where(chosen).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    begin, step = F.substring("text", 1, max(1, most_bytes // SAMPLE_PARTS)), F.pmod(F.xxhash64("doc_id"), F.lit(STEPS))
+    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("whole"),
+                                      F.sum(F.octet_length(begin)).alias("begins"), F.min(step).alias("least")).collect()
+    chosen, text = F.lit(False), F.col("text")
+    for lang, whole, begins, least in sizes:
+        own = F.col("lang") == lang
+        if whole > most_bytes:
+            chosen |= own & (step < max(int(STEPS * min(1.0, most_bytes / begins)), least + 1))
+            text = F.when(own, begin).otherwise(text)
+        else:
+            chosen |= own
+    rows = known.where(chosen).withColumn("text", text).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     return fit_languages({lang: pa.concat_arrays(rows.filter(pc.equal(rows["lang"], lang))["text"].chunks
-                                                 or [pa.array([], pa.string())]) for lang in shares})
+                                                 or [pa.array([], pa.string())]) for lang, *_ in sizes})
 
 
 def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows are told apart by a hash of their id with so many values.
@@ -12,9 +11,3 @@ STEPS = 1 << 20
 def share_filter(column: str, share: float):
     """Keeps about ``share`` of the ids, the same ones in every table."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(STEPS)) < int(STEPS * min(1.0, share))
-
-
-def shares_by_size(rows: DataFrame, group: str, text: str, most_bytes: int) -> dict[str, float]:
-    """Per value of ``group``, the share of its rows whose texts take ``most_bytes`` in all."""
-    sizes = rows.groupBy(group).agg(F.sum(F.octet_length(text)).alias("size"))
-    return {r[group]: min(1.0, most_bytes / max(1, r["size"] or 0)) for r in sizes.collect()}

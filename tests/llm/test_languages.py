@@ -15,6 +15,14 @@ def test_held_out_texts_are_named(documents):
     assert all(0 <= r.score <= 1 for r in named) and np.mean([r.rejected for r in named]) < 0.02
 
 
+def test_a_very_long_text_does_not_keep_its_language_from_being_learned(documents):
+    rows = [(k, sentence("en", 30, k), "en", "a") for k in range(100)] + [(k, sentence("de", 30, k), "de", "a") for k in range(100, 120)]
+    docs = documents([*rows, (120, sentence("de", 1000, 120) * 1000, "de", "a")])
+    models = language_models(docs, most_bytes=20_000)
+    names, _, _ = models.named(pa.array([sentence("de", 30, k) for k in range(500, 520)]))
+    assert set(names) == {"de"}
+
+
 def test_odd_rows_are_undetermined_or_rejected(documents):
     models = fit_languages({lang: pa.array([sentence(lang, 40, k) for k in range(100)]) for lang in ("en", "de")})
     docs = documents([(1, None), (2, ""), (3, "123 ?!"), (4, "щука жыла " * 40), (5, sentence("en", 40, 999))])
