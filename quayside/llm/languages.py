@@ -31,6 +31,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: About how many bytes of labelled text each language's model is fitted on, at most.
 SAMPLE_BYTES = 1 << 20
+#: The share of a language's texts whose entropy sets its limit; the others may be mislabelled or garbled.
+USUAL = 0.9
 #: Where a language has more text than that, no document gives more letters than one part in so many.
 SAMPLE_PARTS = 64
 
@@ -182,8 +184,9 @@ def _calibrate(models: LanguageModels, texts: dict[str, pa.Array]) -> None:
     sizes = [letters[letters > 0] for _, letters in found]
     models.spread = np.array([np.median(np.abs(b - np.median(b)) * np.sqrt(n)) * 1.5 if len(b) else 8.0
                               for b, n in zip(own, sizes)])
-    models.limits = np.array([(b - 4 * s / np.sqrt(n)).clip(np.median(b)).max() + 1.0 if len(b) else 32.0
-                              for b, n, s in zip(own, sizes, models.spread)])
+    models.limits = np.array([
+        np.quantile((b - 4 * s / np.sqrt(n)).clip(np.median(b)), USUAL, method="lower") + 1.0 if len(b) else 32.0
+        for b, n, s in zip(own, sizes, models.spread)])
 
     def surprise(sharpness: float) -> float:
         return sum(np.log(np.exp(sharpness * (bits[:, k : k + 1] - bits)).sum(1)).sum()

@@ -33,6 +33,14 @@ def test_odd_rows_are_undetermined_or_rejected(documents):
     assert [r.doc_id for r in kept.collect()] == [5] and kept.columns[3] == "rejected"
 
 
+def test_a_few_mislabelled_texts_do_not_lift_the_limit():
+    texts = [sentence("en", 40, k) for k in range(200)]
+    for k in (4, 59, 104):  # made up for the test: texts in another script that are labelled "en"
+        texts[k] = "щука жыла " * 40
+    _, _, rejected = fit_languages({"en": pa.array(texts)}).named(pa.array(["рыба плыла " * 40, sentence("en", 40, 999)]))
+    assert rejected.tolist() == [True, False]
+
+
 def test_without_labels_nothing_is_named(documents):
     docs = documents([(1, "text", None, "a")])
     assert with_language(docs.withColumn("held_out", F.lit(True)), language_models(docs)).first().lang_pred == "und"
