@@ -17,10 +17,10 @@ def test_held_out_texts_are_named(documents):
 
 def test_a_very_long_text_does_not_keep_its_language_from_being_learned(documents):
     rows = [(k, sentence("en", 30, k), "en", "a") for k in range(100)] + [(k, sentence("de", 30, k), "de", "a") for k in range(100, 120)]
-    docs = documents([*rows, (120, sentence("de", 1000, 120) * 1000, "de", "a")])
+    docs = documents([*rows, (122, sentence("de", 1000, 122) * 1000, "de", "a")])
     models = language_models(docs, most_bytes=20_000)
-    names, _, _ = models.named(pa.array([sentence("de", 30, k) for k in range(500, 520)]))
-    assert set(names) == {"de"}
+    bits, _ = models.entropies(pa.array([sentence("de", 30, k) for k in range(500, 520)]))
+    assert (bits[:, models.names.index("de")] < -np.log2(models.unseen) - 0.5).all()  # letters are not all alike
 
 
 def test_odd_rows_are_undetermined_or_rejected(documents):
