@@ -9,9 +9,9 @@ others.  No link is left to chance:
    the next step, cut into parts where they are large.
 2. A token-group matrix notes which shingles the texts of each group hold.  Two
    similar texts must share one of the first fifth of their shingles, in any order
-   that is the same for all texts, so rare shingles stand first and only those that
-   different groups hold are looked up.  That gives each text, the query, the few
-   groups that may hold a partner.
+   that is the same for all texts, and another with each one more.  So rare shingles
+   stand first, and only those that different groups hold are looked up.  That gives
+   each text, the query, the few groups that may hold a partner.
 3. The union of a group's shingles bounds what a query can share with any of its
    texts.  Only groups that reach 0.8 of the query's own shingles are opened and
    compared text by text.
@@ -38,6 +38,8 @@ from quayside.llm.words import code_words, mixed, spelled, text_slices, word_key
 SHINGLE = 5
 #: Texts link when 100 times what they share reaches this many times what they hold together.
 PERCENT = 80
+#: A text must share one more of its first shingles with a partner for every so many that it has.
+SHARED_EVERY = 40
 #: Pairs of minimal hashes by which texts first meet.
 MEETINGS = 3
 #: Shingles are kept as numbers of 40 bits, and counted by the lowest 20 of them.
@@ -191,40 +193,40 @@ def _first_links(texts: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _counted(texts: DataFrame) -> np.ndarray:
-    """How many sets hold the shingles with each value of their lowest bits."""
+    """About how many sets hold the shingles with each value of their lowest bits.
+
+    Each task counts up to 255, which tells frequent shingles from rare ones in a byte.
+    """
     size = (1 << COUNTED_BITS) // BLOCKS
 
-    def rows(counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(
-            [part.astype("<u4").tobytes() for part in counts.clip(0, 2**32 - 1).reshape(BLOCKS, size)], pa.binary())], ["block", "counts"])
+    def rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array(
+            [counts.tobytes() for counts in blocks.values()], pa.binary())], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
             for held in batch["shingles"].to_pylist():
                 np.add.at(counts, _unpack(held) & ((1 << COUNTED_BITS) - 1), 1)
-        yield rows(counts)
+        yield rows(dict(enumerate(counts.clip(0, 255).astype(np.uint8).reshape(BLOCKS, size))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((BLOCKS, size), np.int64)
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, held in zip(*(batch[c].to_pylist() for c in ("block", "counts"))):
-                total[block] += np.frombuffer(held, "<u4")
-        yield rows(total.reshape(-1))
+                total[block] = total.get(block, 0) + np.frombuffer(held, np.uint8).astype("<i8")
+        yield rows(total)
 
-    parts = texts.select("shingles").mapInArrow(count, "block int, counts binary").repartition(BLOCKS, "block").mapInArrow(
-        add, "block int, counts binary").collect()
-    total = np.zeros((BLOCKS, size), np.int64)
-    for block, held in parts:
-        total[block] += np.frombuffer(held, "<u4")
-    return total.reshape(-1)
+    parts = texts.select("shingles").mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(
+        add, "block int, counts binary").orderBy("block").collect()
+    return np.concatenate([np.frombuffer(held, "<i8") for _, held in parts] or [np.zeros(1 << COUNTED_BITS, np.int64)])
 
 
 def _first_shingles(texts: DataFrame, counts: Callable[[], np.ndarray]) -> DataFrame:
     """Rows (shingle, key, class, size, short) of each set's first shingles, rare ones first.
 
-    A similar set must hold one of them.  One that is no larger must hold it among
-    its own ``short`` ones.
+    A similar set must hold 1 + size / SHARED_EVERY of them, by the smaller size.  One
+    that is no larger must hold them among its own ``short`` ones.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +236,9 @@ def _first_shingles(texts: DataFrame, counts: Callable[[], np.ndarray]) -> DataF
                 some, found, sizes, shorts = batch.slice(start, 1000), [], [], []
                 for held in some["shingles"].to_pylist():
                     own = _unpack(held)
-                    size = len(own)
-                    sizes.append(size - -(-PERCENT * size // 100) + 1)
-                    shorts.append(size - -(-2 * PERCENT * size // (100 + PERCENT)) + 1)
+                    size, more = len(own), 1 + len(own) // SHARED_EVERY
+                    sizes.append(size - -(-PERCENT * size // 100) + more)
+                    shorts.append(size - -(-2 * PERCENT * size // (100 + PERCENT)) + more)
                     rank = often[own & ((1 << COUNTED_BITS) - 1)] << BITS | own
                     rank.partition(sizes[-1] - 1)
                     found.append(np.sort(rank[: sizes[-1]]))
@@ -269,7 +271,8 @@ def _other_links(texts: DataFrame, sets: DataFrame, links: DataFrame) -> DataFra
     matrix = rows.where("short").join(grouped.select("key", "group"), "key").groupBy("shingle", "group").agg(
         F.min("class").alias("held"), F.min("size").alias("least"), F.max("size").alias("most"))
     asked = written(rows.join(matrix, "shingle").where(
-        f"class != held and size >= least and {PERCENT} * size <= 100 * most").select("key", "class", "size", "group").distinct())
+        f"class != held and size >= least and {PERCENT} * size <= 100 * most").groupBy("key", "class", "size", "group").count()
+        .where(f"count > {PERCENT} * size div 100 div {SHARED_EVERY}"))
     turns = asked.groupBy("group").agg(_parts().alias("turns"))
     queries = asked.join(turns, "group").select(
         "key", F.xxhash64("group", _part("key", F.col("turns"))).alias("group"), "class",
