@@ -8,7 +8,7 @@ whose full row order is part of the result.
 
 from __future__ import annotations
 
-from quayside.plans import direct_reports, ledger, lookups, quality, sales, warehouse
+from quayside.plans import baskets, direct_reports, forecast, history, ledger, lookups, mart, quality, sales, settlement, sketches, warehouse
 from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
 from quayside.plans import subquery_reports as sub
@@ -106,6 +106,15 @@ REPORTS = {
     "distinct_customer_items": warehouse.distinct_customer_items,
     "approx_distinct_buyers_per_item": warehouse.approx_distinct_buyers_per_item,
     "stock_movement_monthly": warehouse.stock_movement_monthly,
+    # over time, together and at every level
+    "payment_allocation": settlement.payment_allocation,
+    "items_bought_together": baskets.items_bought_together,
+    "sales_mart_load": mart.sales_mart_load,
+    "item_demand_forecast": forecast.item_demand_forecast,
+    "price_changes_since_last_purchase": history.price_changes_since_last_purchase,
+    "negative_stock_periods": history.negative_stock_periods,
+    "order_value_percentiles": sketches.order_value_percentiles,
+    "distinct_buyers_by_dimensions": sketches.distinct_buyers_by_dimensions,
     # data quality
     "table_checks": quality.table_checks,
     "repeated_deliveries": quality.repeated_deliveries,
@@ -162,6 +171,11 @@ ORACLE_SQL = {
     "late_stock_movements": warehouse.LATE_STOCK_MOVEMENTS_SQL,
     "distinct_customer_items": warehouse.DISTINCT_CUSTOMER_ITEMS_SQL,
     "stock_movement_monthly": warehouse.STOCK_MOVEMENT_MONTHLY_SQL,
+    "payment_allocation": settlement.PAYMENT_ALLOCATION_SQL,
+    "items_bought_together": baskets.ITEMS_BOUGHT_TOGETHER_SQL,
+    "sales_mart_load": mart.SALES_MART_LOAD_SQL,
+    "price_changes_since_last_purchase": history.PRICE_CHANGES_SINCE_LAST_PURCHASE_SQL,
+    "negative_stock_periods": history.NEGATIVE_STOCK_PERIODS_SQL,
     "repeated_deliveries": quality.REPEATED_DELIVERIES_SQL,
     "link_checks": quality.LINK_CHECKS_SQL,
     "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -42,6 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read again.
+
+    Later steps neither repeat its work nor depend on the executors that did it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/quayside-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     """The SparkContext's checkpoint folder; a Spark Connect client has no context."""
     try:
