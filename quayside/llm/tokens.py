@@ -6,11 +6,12 @@ to.  Each merge of ``u`` and ``v`` then adds one gadget: the state that ``u``
 leads to is copied without its arc ``v``, ``u`` leads to the copy from now on, and
 an arc for the merged token starts wherever ``u`` does and ends where ``v`` ends.
 Copies share what they have in common, so 50,000 merges take 50,000 small
-entries; looking up an arc walks back through the copies it came from, once per
-pair of tokens, and is then kept in a table.
+entries; looking up an arc walks back through the copies it came from, and is then
+kept in a table.
 
 Any text has exactly one accepted sequence, so each word is encoded in a single
-pass over its bytes, without ever looking at merge ranks.
+pass over its bytes, without ever looking at merge ranks.  All distinct words of
+many texts take that pass together, one byte at a time.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from quayside.llm.words import text_slices
 #: How byte-level tokenizers split a text into words before encoding.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.json"
-#: Entries after which the tables of known words and arcs start anew.
-MOST_KEPT = 400_000
+#: Pieces of letters that all versions of Unicode know as such; they are one word.
+SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+#: A table of 2 to this power entries keeps whether tokens may follow each other.
+KNOWN_BITS = 21
 #: First bytes of white-space characters outside ASCII.
 _WIDE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -46,110 +49,159 @@ def byte_letters() -> dict[str, int]:
 
 
 class MergeAutomaton:
-    """Tokens as arcs between states, built from a vocabulary and its ordered merges."""
+    """Tokens as arcs between states, built from a vocabulary and its ordered merges.
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
-        self.vocabulary, self.merges, self.special = vocabulary, merges, special
+    Where a vocabulary marks the ends of words by a ``suffix``, a word's last byte is a
+    symbol of its own, 256 higher.
+    """
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int], suffix: str = ""):
+        self.vocabulary, self.merges, self.special, self.suffix = vocabulary, merges, special, suffix
         self.ready = False
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "merges": self.merges, "special": self.special, "ready": False}
+        return {"vocabulary": self.vocabulary, "merges": self.merges, "special": self.special, "suffix": self.suffix, "ready": False}
 
     def build(self) -> None:
-        """Adds the gadgets of all merges, and a tree of the tokens' bytes to read words by."""
+        """Adds the gadgets of all merges, and a table of the tokens' symbols to read words by."""
         if self.ready:
             return
         letters = byte_letters()
         size = max([*self.vocabulary.values(), *self.special.values()], default=-1) + 1
-        self.labels = [b""] * size
+        self.labels, spelled = [b""] * size, {}
         for token, number in self.vocabulary.items():
-            self.labels[number] = bytes(letters[c] for c in token)
+            ends = bool(self.suffix) and token.endswith(self.suffix)
+            own = [letters[c] for c in (token[: -len(self.suffix)] if ends else token)]
+            self.labels[number] = bytes(own)
+            spelled[number] = [*own[:-1], own[-1] + 256] if ends and own else own
         for token, number in self.special.items():
             self.labels[number] = token.encode()
-        self.born, self.left, self.right = [0] * size, [0] * size, [0] * size
-        self.cut: dict[tuple[int, int], int] = {}
-        self.tree: list[dict[int, int]] = [{}]
-        self.token_at: list[int] = [-1]
-        for letter in letters:
-            if letter in self.vocabulary:
-                self._add_label(self.vocabulary[letter])
+        self.born, self.left, self.right, self.sizes = np.zeros((4, size), np.int64)
+        for number, own in spelled.items():
+            self.sizes[number] = len(own)
+        used = [self.vocabulary[c + end] for c in letters for end in {"", self.suffix} if c + end in self.vocabulary]
+        cut = np.empty((len(self.merges), 2), np.int64)
         for time, (u, v) in enumerate(self.merges, 1):
-            self._add_gadget(time, self.vocabulary[u], self.vocabulary[v], self.vocabulary[u + v])
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+            one, two, merged = self.vocabulary[u], self.vocabulary[v], self.vocabulary[u + v]
+            self.born[merged], self.left[merged], self.right[merged] = time, one, two
+            cut[time - 1] = one * size + two, time
+            used.append(merged)
+        self.cut, self.cut_at = cut[np.argsort(cut[:, 0])].T
+        self._read_by([(spelled[token], token) for token in used])
+        self.pairs, self.answers = np.full(1 << KNOWN_BITS, -1, np.int64), np.zeros(1 << KNOWN_BITS, bool)
         self.ready = True
 
-    def _add_label(self, token: int) -> None:
-        node = 0
-        for byte in self.labels[token]:
-            if byte not in self.tree[node]:
-                self.tree[node][byte] = len(self.tree)
-                self.tree.append({})
-                self.token_at.append(-1)
-            node = self.tree[node][byte]
-        self.token_at[node] = token
-
-    def _add_gadget(self, time: int, u: int, v: int, merged: int) -> None:
-        self.cut[u, v] = time
-        self.born[merged], self.left[merged], self.right[merged] = time, u, v
-        self._add_label(merged)
-
-    def follows(self, a: int, b: int) -> bool:
-        """Whether the state that ``a`` leads to has an arc ``b``."""
-        born, before = self.born, len(self.merges) + 1
-        while self.cut.get((a, b), before) >= before:
-            at_a, at_b = born[a], born[b]
-            if not at_a and not at_b:
-                return True
-            if at_a >= at_b:  # a leads where its right part led just before the merge
-                before = at_a
-                if at_a == at_b:
-                    b = self.left[b]
-                a = self.right[a]
-            else:  # b starts wherever its left part starts, after the merge's cut
-                before = at_b + 1
-                b = self.left[b]
-        return False
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """The accepted tokens of one word."""
-        data = word.encode()
-        last = [-1] * (len(data) + 1)
-        tree, token_at, arcs = self.tree, self.token_at, self.arcs
-        for start in range(len(data)):
-            node, before = 0, last[start]
-            for end in range(start, len(data)):
-                node = tree[node].get(data[end], 0)
-                if not node:
-                    break
-                token = token_at[node]
-                if token >= 0:
-                    if before >= 0:
-                        arc = arcs.get((before, token))
-                        if arc is None:
-                            arc = arcs[before, token] = self.follows(before, token)
-                        if not arc:
-                            continue
-                    last[end + 1] = token
-        tokens, end = [], len(data)
-        while end:
-            tokens.append(last[end])
-            end -= len(self.labels[last[end]])
-        return tuple(tokens[::-1])
-
-    def encode_piece(self, piece: str) -> list[int]:
-        """The tokens of a text without special tokens."""
-        out: list[int] = []
-        for word in WORDS.findall(piece):
-            tokens = self.known.get(word)
-            if tokens is None:
-                if len(self.known) > MOST_KEPT:
-                    self.known.clear()
-                if len(self.arcs) > MOST_KEPT:
-                    self.arcs.clear()
-                tokens = self.known[word] = self.encode_word(word)
-            out += tokens
-        return out
+    def _read_by(self, tokens: list[tuple[list[int], int]]) -> None:
+        """Sets, per node of the tree of all tokens and next symbol, the node it leads to; 0 where it leads nowhere."""
+        tree: list[dict[int, int]] = [{}]
+        ends = [-1]
+        for symbols, token in tokens:
+            node = 0
+            for symbol in symbols:
+                if symbol not in tree[node]:
+                    tree[node][symbol] = len(tree)
+                    tree.append({})
+                    ends.append(-1)
+                node = tree[node][symbol]
+            ends[node] = token
+        inner = np.array([bool(node) for node in tree])
+        order = np.argsort(~inner, kind="stable")  # nodes that go on stand first, and only they need a row
+        number = np.empty(len(tree), np.int32)
+        number[order] = np.arange(len(tree))
+        self.token_at = np.array(ends)[order]
+        self.steps = np.zeros((max(1, inner.sum()), 512 if self.suffix else 256), np.int32)
+        for node in np.flatnonzero(inner).tolist():
+            self.steps[number[node], list(tree[node])] = number[list(tree[node].values())]
+
+    def _follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Per pair of tokens, whether the state that ``a`` leads to has an arc ``b``."""
+        found, at = np.zeros(len(a), bool), np.arange(len(a))
+        before = np.full(len(a), len(self.merges) + 1)
+        while len(at):
+            pair = a * len(self.born) + b
+            place = np.minimum(np.searchsorted(self.cut, pair), len(self.cut) - 1) if len(self.cut) else None
+            uncut = (self.cut[place] != pair) | (self.cut_at[place] >= before) if len(self.cut) else np.ones(len(at), bool)
+            free = uncut & (self.born[a] == 0) & (self.born[b] == 0)
+            found[at[free]] = True
+            more = uncut & ~free
+            a, b, at = a[more], b[more], at[more]
+            at_a, at_b = self.born[a], self.born[b]
+            # a leads where its right part led just before the merge; b starts where its left part starts, after the cut
+            before = np.where(at_a >= at_b, at_a, at_b + 1)
+            a, b = np.where(at_a >= at_b, self.right[a], a), np.where(at_a > at_b, b, self.left[b])
+        return found
+
+    def follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """As ``_follows``, from a table of pairs seen lately."""
+        pair = a * len(self.born) + b
+        slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KNOWN_BITS)).astype(np.int64)
+        found, new = self.answers[slot], np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            own, first, back = np.unique(pair[new], return_index=True, return_inverse=True)
+            answers = self._follows(own // len(self.born), own % len(self.born))
+            found[new] = answers[back]
+            at = slot[new[first]]
+            _, kept = np.unique(at, return_index=True)  # of pairs that share a slot, one stays
+            self.pairs[at[kept]], self.answers[at[kept]] = own[kept], answers[kept]
+        return found
+
+    def encode_words(self, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The accepted tokens of all words together, and where each word's tokens begin among them.
+
+        Word k is ``symbols[begins[k]:begins[k + 1]]``.
+        """
+        word = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+        ends, at, node, found = begins[1:][word], np.arange(len(symbols)), np.zeros(len(symbols), np.int32), []
+        depth = 0
+        while len(at):  # every token that starts anywhere, one symbol longer each time
+            node = self.steps[node, symbols[at + depth]]
+            token = self.token_at[node]
+            whole = (node > 0) & (token >= 0)
+            found.append((at[whole], at[whole] + depth, token[whole]))
+            depth += 1
+            more = (node > 0) & (node < len(self.steps)) & (at + depth < ends[at])
+            at, node = at[more], node[more]
+        if not found:
+            return np.empty(0, np.int64), np.zeros(len(begins), np.int64)
+        start, stop, token = map(np.concatenate, zip(*found))
+        place = start - begins[word[start]]
+        order = np.argsort(place.astype(np.min_scalar_type(place.max())), kind="stable")  # small numbers sort fastest
+        start, stop, token = start[order], stop[order], token[order]
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(place)))).tolist()
+        last = np.full(len(symbols), -1)  # the token that ends at each place, if the word ended there
+        for k, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+            own = np.arange(low, high)
+            if k:
+                own = own[self.follows(last[start[own] - 1], token[own])]
+            last[stop[own]] = token[own]
+        used, filled = np.zeros(len(symbols), bool), np.diff(begins) > 0
+        at, first = begins[1:][filled] - 1, begins[:-1][filled]
+        while len(at):
+            used[at] = True
+            at = at - self.sizes[last[at]]
+            at, first = at[at >= first], first[at >= first]
+        return last[used], np.concatenate(([0], np.cumsum(used)))[begins]
+
+    def _encode_plain(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of texts without special tokens, and where each text's begin."""
+        pieces, begins = _pieces(texts)
+        coded = pieces.dictionary_encode()
+        kinds = coded.dictionary
+        single = pc.match_substring_regex(kinds, SINGLE_WORD)
+        others = [WORDS.findall(p) for p in kinds.filter(pc.invert(single)).to_pylist()]
+        words = pa.concat_arrays([kinds.filter(single), pa.array([w for own in others for w in own], pa.string())])
+        single = single.to_numpy(zero_copy_only=False)
+        sizes = np.ones(len(kinds), np.int64)
+        sizes[~single] = np.fromiter(map(len, others), np.int64, len(others))
+        first = np.empty(len(kinds), np.int64)
+        first[single] = np.arange(single.sum())
+        first[~single] = single.sum() + np.cumsum(sizes[~single]) - sizes[~single]
+        offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+        tokens, at = self.encode_words(data, offsets - offsets[0])
+        counts, numbers = at[first + sizes] - at[first], coded.indices.to_numpy()
+        return (tokens[spread(at[first], counts, numbers)].astype(np.uint32),
+                np.concatenate(([0], np.cumsum(counts[numbers])))[begins])
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each whole text, special tokens included where the text spells them."""
@@ -158,22 +210,17 @@ class MergeAutomaton:
         spelled = np.zeros(len(plain), bool)
         for token in self.special:
             spelled |= pc.match_substring(plain, token).to_numpy(zero_copy_only=False)
-        pieces, begins = _pieces(plain)
-        coded = pieces.dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        tokens = [self.encode_piece(p) for p in coded.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter((t for own in tokens for t in own), np.uint32, int(sizes.sum()))
-        every = flat[spread(np.cumsum(sizes) - sizes, sizes, numbers)]
-        ends = np.concatenate(([0], np.cumsum(sizes[numbers])))[begins]
-        out = [every[ends[k] : ends[k + 1]] for k in range(len(plain))]
+        tokens, begins = self._encode_plain(plain)
+        out = [tokens[a:b] for a, b in zip(begins[:-1], begins[1:])]
         for k in np.flatnonzero(spelled):
-            out[k] = np.array(self._with_special(plain[int(k)].as_py()), np.uint32)
+            out[k] = self._with_special(plain[int(k)].as_py())
         return out
 
-    def _with_special(self, text: str) -> list[int]:
+    def _with_special(self, text: str) -> np.ndarray:
         parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
-        return [t for part in parts for t in ([self.special[part]] if part in self.special else self.encode_piece(part))]
+        tokens, begins = self._encode_plain(pa.array(["" if part in self.special else part for part in parts], pa.string()))
+        return np.concatenate([np.array([self.special[part]], np.uint32) if part in self.special else tokens[a:b]
+                               for part, a, b in zip(parts, begins[:-1], begins[1:])])
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text whose bytes the tokens' arcs are labelled with; broken characters become U+FFFD."""

@@ -1,13 +1,14 @@
 """Packed sequences hold every token of made-up documents once, in an even mixture."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayside.llm import packing
 from quayside.llm.packing import SEQUENCE, VOCABULARY, load_word_tokenizer, pack_documents
 from tests.llm.conftest import sentence
 
@@ -43,14 +44,37 @@ def test_pieces_rebuild_all_documents(documents, path):
         assert ends[-1] == SEQUENCE or number == max(lines)
 
 
-def test_windows_have_the_target_mixture(documents, monkeypatch, path):
-    monkeypatch.setattr(packing, "WINDOW", 2)
-    rows = [(k, sentence("en", 40, k), "en", "a" if k % 4 else "b") for k in range(1200)]
-    share = defaultdict(lambda: defaultdict(int))
-    for r in pack_documents(documents(rows), load_word_tokenizer(path)).collect():
-        share[r.sequence_id // 2][r.doc_id % 4 == 0] += r.length
-    full = [w[True] / (w[True] + w[False]) for w in list(share.values()) if sum(w.values()) == 2 * SEQUENCE]
-    assert len(full) > 5 and all(abs(x - 0.25) < 0.06 for x in full)
+def shares(rows) -> list[float]:
+    """Per full sequence, the share of tokens from documents whose id 4 divides."""
+    own = defaultdict(lambda: defaultdict(int))
+    for r in rows:
+        own[r.sequence_id][r.doc_id % 4 == 0] += r.length
+    return [own[k][True] / SEQUENCE for k in sorted(own) if sum(own[k].values()) == SEQUENCE]
+
+
+def test_every_sequence_has_the_target_mixture(documents, path):
+    docs = documents([(k, sentence("en", 40, k), "en", "a" if k % 4 else "b") for k in range(1200)])
+    even = shares(pack_documents(docs, load_word_tokenizer(path)).collect())
+    assert len(even) > 15 and all(abs(x - 0.25) < 0.06 for x in even)
+    asked = shares(pack_documents(docs, load_word_tokenizer(path), targets={"a": 0.5, "b": 0.5}).collect())
+    half = len(even) // 2 - 1  # source b is used up then, and a fills the rest
+    assert all(abs(x - 0.5) < 0.06 for x in asked[:half]) and asked[half + 2 :] == [0.0] * (len(asked) - half - 2)
+
+
+def test_repeated_rows_are_each_packed(documents, path):
+    rows = pack_documents(documents([(1, "a b"), (1, "a b"), (2, None)]), load_word_tokenizer(path)).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == [(1, 3), (1, 3), (2, 1)]
+
+
+def test_words_of_all_kinds_equal_the_library(path):
+    """Made-up texts that mix what the automaton and the library encode."""
+    from tokenizers import Tokenizer
+    library, own, draw = Tokenizer.from_file(path), load_word_tokenizer(path), random.Random(4)
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 80))) for letters in (
+        "ab 'sdtlrevm1-.IXé", "aeinrst ohüßÿ", "aÉ ñ́n\u0301o\u2029\u0085\x1cİΣς日", "the <|endoftext|>A ") for _ in range(500)]
+    for some in (texts[:1500], texts):
+        for text, ids in zip(some, own.encode_texts(pa.array(some), 2)):
+            assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
 def test_an_empty_table_has_no_pieces(documents, path):

@@ -9,7 +9,7 @@ import pytest
 from quayside.llm.tokens import VOCABULARY, encode_and_decode, load_automaton
 
 ODD = ["", " ", "  a", "a  \n b\t\tc ", "a" * 1001, "x  <|endoftext|> <|endoftext|>y", "é   x   　z",
-       "1234567 don't we'll I'M", "\r\n\x1c x", "日本語のテキスト 🙂🙂", "=" * 300, "\u0085 a"]
+       "1234567 don't we'll I'M", "\r\n\x1c x", "日本語のテキスト 🙂🙂", "=" * 300, "\u0085 a", "an" * 20_000, "日本" * 3000]
 
 
 @pytest.fixture(scope="module")
