@@ -8,13 +8,18 @@ span is reported only when its complementary parts lie within ``reach``
 characters of it: a secret needs an identity, an identifier needs a secret, and
 an endpoint needs both.
 
-Everything is a projection of built-in functions: no shuffle, no join, and a
-text without candidates costs one search per kind.  NULL and empty texts have
-no spans; repeated rows each get theirs.
+Linking is an interval join inside each text: all spans are sorted once, and running
+extremes along them tell how near the last and the next complementary part is.
+
+Everything is a projection of built-in functions: no shuffle, and a text without
+candidates costs one search per kind.  Texts may have any length and any number of
+spans.  NULL and empty texts have no spans; repeated rows each get theirs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 SECRET = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 IDENTIFIER = r"""(?i:user(?:name|_?id)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""
-ENDPOINT = r"""[a-z][a-z0-9+.]{1,20}://[^\s"'<>]+|(?<![A-Za-z0-9.-])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}(?![0-9])"""
+ENDPOINT = r"""[a-z][a-z0-9+.]{1,20}://[^\s"'<>]+|(?<![A-Za-z0-9.-])[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++:[0-9]{2,5}(?![0-9])"""
 
 #: Words without which KEY and IDENTIFIER cannot match.
 KEY_WORDS = ("pass", "secret", "token", "api")
@@ -39,12 +44,39 @@ REACH = 200
 MASK = "[secret]"
 
 _SPANS = "array<struct<start:int,kind:int,stop:int,kept:boolean>>"
+#: Running values are worked out in blocks of so many, and texts are cut in blocks of so many characters.
+BLOCK, CUT = 256, 1 << 14
 
 
 def _none() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running results of ``add``, a sum or an extreme, over an array of whole numbers.
+
+    An array that grows one by one is copied each time, so only blocks grow like that.
+    """
+    def grown(items: Column) -> Column:
+        return F.aggregate(items, F.array().cast("array<int>"), lambda done, value: F.concat(done, F.array(
+            F.when(F.size(done) > 0, add(F.try_element_at(done, F.lit(-1)), value)).otherwise(value))))
+
+    def joined(parts: Column) -> Column:
+        before = grown(F.transform(parts, lambda part: F.element_at(part, -1)))
+        return _let(before, lambda ends: F.flatten(F.transform(parts, lambda part, k: F.when(k == 0, part).otherwise(
+            F.transform(part, lambda value: add(F.get(ends, k - 1), value))))))
+
+    blocks = F.when(F.size(values) > 0, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
+        lambda k: grown(F.slice(values, k * BLOCK + 1, F.lit(BLOCK)))))
+    return F.coalesce(_let(blocks, joined), F.array().cast("array<int>"))
+
+
 def _matches(text: Column, kind: str, pattern: str, kept: Column | None = None) -> Column:
     """Spans of the leftmost matches that do not overlap, in code points.
 
@@ -57,15 +89,12 @@ def _matches(text: Column, kind: str, pattern: str, kept: Column | None = None)
     parts = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(lengths)).alias("gap"),
                          lengths.alias("length"), flags.alias("kept"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        stop = start + part["length"]
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                        stop.alias("stop"), part["kept"].alias("kept"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).cast(_SPANS).alias("spans"))
+    def placed(found: Column) -> Column:
+        stops = _let(F.transform(found, lambda part: part["gap"] + part["length"]), lambda sizes: _running(sizes, lambda a, b: a + b))
+        return F.zip_with(found, stops, lambda part, stop: F.struct(
+            (stop - part["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"), part["kept"].alias("kept")))
 
-    begin = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    return F.filter(F.aggregate(parts, begin, add, lambda done: done["spans"]), lambda s: s["kept"])
+    return F.filter(_let(parts, placed), lambda span: span["kept"]).cast(_SPANS)
 
 
 def _assigns(text: Column, words: tuple[str, ...]) -> Column:
@@ -91,20 +120,35 @@ def certain_spans(text: Column) -> Column:
         F.when(text.rlike(HEX), _matches(text, "hex", HEX)).otherwise(_none()))
 
 
-def _near(spans: Column, others: Column, reach: int) -> Column:
-    """The spans with one of ``others`` at most ``reach`` characters away."""
-    return F.filter(spans, lambda s: F.exists(
-        others, lambda o: (o["start"] <= s["stop"] + reach) & (o["stop"] >= s["start"] - reach)))
+def _is(span: Column, *kinds: str) -> Column:
+    return span["kind"].isin([KINDS.index(k) for k in kinds])
 
 
-def _of(spans: Column, *kinds: str) -> Column:
-    return F.filter(spans, lambda s: s["kind"].isin([KINDS.index(k) for k in kinds]))
+def _close(spans: Column, kinds: tuple[str, ...], reach: int) -> Column:
+    """Per sorted span, whether one of ``kinds`` lies less than ``reach`` characters away.
 
+    Of those that start earlier, the one that stops last is nearest; of the others, the next.
+    """
+    far = 1 << 30
+    stops = F.transform(spans, lambda s: F.when(_is(s, *kinds), s["stop"]).otherwise(-far))
+    starts = F.reverse(F.transform(spans, lambda s: F.when(_is(s, *kinds), s["start"]).otherwise(far)))
+    last = _let(stops, lambda values: _running(values, F.greatest))
+    following = F.reverse(_let(starts, lambda values: _running(values, F.least)))
+    return F.transform(F.arrays_zip(spans.alias("span"), last.alias("last"), following.alias("next")), lambda p: (
+        p["last"] > p["span"]["start"] - reach) | (p["next"] < p["span"]["stop"] + reach))
+
+
+def _apart(spans: Column) -> Column:
+    """The sorted spans without weak ones that overlap a certain one."""
+    return _let(_close(spans, KINDS[:3], 0), lambda covered: F.filter(
+        spans, lambda s, k: _is(s, *KINDS[:3]) | ~F.get(covered, k)))
 
-def _apart(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(
-        others, lambda o: (o["start"] < s["stop"]) & (o["stop"] > s["start"])))
+
+def _linked(spans: Column, reach: int) -> Column:
+    """The sorted spans without weak ones that lack a complementary part."""
+    identities, values = ("access", "identifier"), ("assign", "hex", "secret")
+    return _let(_close(spans, identities, reach + 1), lambda named: _let(_close(spans, values, reach + 1), lambda valued: F.filter(
+        spans, lambda s, k: _is(s, *KINDS[:3]) | (F.get(named, k) | _is(s, "identifier")) & (F.get(valued, k) | _is(s, "secret")))))
 
 
 def with_secret_spans(docs: DataFrame, text: str = "text", reach: int = REACH,
@@ -117,16 +161,12 @@ def with_secret_spans(docs: DataFrame, text: str = "text", reach: int = REACH,
     sure, weak = F.col(names["sure"]), F.col(names["weak"])
     staged = docs.withColumn(names["sure"], certain_spans(body)).withColumn(
         names["weak"], F.when(identified, F.concat(*(
-            _apart(_matches(body, kind, pattern), sure)
+            _matches(body, kind, pattern)
             for kind, pattern in (("secret", SECRET), ("identifier", IDENTIFIER), ("endpoint", ENDPOINT))
         ))).otherwise(_none()))
-    identities = F.concat(_of(sure, "access"), _of(weak, "identifier"))
-    values = F.concat(_of(sure, "assign", "hex"), _of(weak, "secret"))
-    linked = F.when(F.size(weak) > 0, F.concat(
-        _near(_of(weak, "secret"), identities, reach),
-        _near(_of(weak, "identifier"), values, reach),
-        _near(_near(_of(weak, "endpoint"), identities, reach), values, reach))).otherwise(_none())
-    spans = F.transform(F.array_sort(F.concat(sure, linked)), lambda s: F.struct(
+    linked = F.when(F.size(weak) > 0, _let(F.array_sort(F.concat(sure, weak)), lambda every: _let(
+        _apart(every), lambda apart: _linked(apart, reach)))).otherwise(F.array_sort(sure))
+    spans = F.transform(linked, lambda s: F.struct(
         s["start"].alias("start"), F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"),
         s["stop"].alias("stop")))
     return staged.select(*(F.col(f"`{c}`") for c in columns), spans.alias(into))
@@ -167,16 +207,22 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = MASK) -> DataF
     spans_name = _free_name(docs.columns, "secret_spans")
     found, body = with_secret_spans(docs, text, into=spans_name), F.col(f"`{text}`")
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.when(span["start"] > done["at"],
-                     F.concat(F.substring(body, done["at"] + 1, span["start"] - done["at"]), F.lit(mask)))
-        first = F.when(done["at"] == 0, F.lit(mask)).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"),
-                        F.concat(done["out"], F.coalesce(gap, first)).alias("out"))
-
     spans = F.col(spans_name)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(spans, begin, cut, lambda done: F.concat(
-        done["out"], F.substring(body, done["at"] + 1, F.length(body))))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(body) / CUT).cast("int")), lambda k: F.substring(body, k * CUT + 1, F.lit(CUT)))
+
+    def joined(cut: Column, stops: Column) -> Column:
+        def piece(start: Column, stop: Column) -> Column:
+            first = F.floor(start / CUT).cast("int")
+            held = F.array_join(F.slice(cut, first + 1, F.floor(stop / CUT).cast("int") - first + 1), "")
+            return F.substring(held, start - first * CUT + 1, stop - start)
+
+        def before(span: Column, k: Column) -> Column:
+            at = F.when(k > 0, F.get(stops, k - 1)).otherwise(0)
+            return F.when(span["start"] > at, F.concat(piece(at, span["start"]), F.lit(mask))).when(k == 0, F.lit(mask)).otherwise("")
+
+        return F.concat(F.array_join(F.transform(spans, before), ""), piece(F.element_at(stops, -1), F.length(body)))
+
+    masked = _let(blocks, lambda cut: _let(_let(F.transform(spans, lambda s: s["stop"]), lambda ends: _running(ends, F.greatest)),
+                                           lambda stops: joined(cut, stops)))
     return found.select(*(F.when(F.size(spans) > 0, masked).otherwise(body).alias(c) if c == text else F.col(f"`{c}`")
                           for c in docs.columns))

@@ -40,3 +40,16 @@ def test_masks_leave_everything_else(documents):
     assert sorted((r.doc_id, r.text or "-", r.weak) for r in masked.collect()) == [
         (1, "a [secret] b [secret] c", "en"), (2, "-", "en"), (3, "plain", "en"), (3, "plain", "en")]
     assert mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_very_long_texts_and_very_many_spans(documents):
+    """Dots that look like a host without end, and a hundred thousand made-up credentials."""
+    dots = "user_id=abc123 " + "a." * 1_000_000 + "b"
+    pair, count = f"user_id=abc {VALUE} token=abcdef1 ", 34_000
+    docs = documents([(1, dots), (2, pair * count), (3, "x " * 500_000 + f"{KEY_ID} {VALUE}")])
+    found = {r.doc_id: r.secret_spans for r in with_secret_spans(docs).collect()}
+    assert [len(found[k]) for k in (1, 2, 3)] == [0, 3 * count, 2]
+    assert [(s.kind, s.start % len(pair)) for s in found[2][-3:]] == [("identifier", 0), ("secret", 12), ("assign", 53)]
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked[1] == dots and masked[2] == "[secret] [secret] [secret] " * count
+    assert masked[3] == "x " * 500_000 + "[secret] [secret]"
