@@ -7,7 +7,8 @@ one binary search serves them all.  A text gets the language with the lowest
 cross-entropy per letter.  It is rejected where even that is higher than the
 language's own texts reach, by limits found on texts kept apart from fitting.
 
-NULL texts and texts without a letter are ``und``, with score 0 and rejected.
+NULL texts and texts without a letter, if only of accents, are ``und``, with score 0
+and rejected.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ UNKNOWN = "und"
 SAMPLE_BYTES = 1 << 20
 #: The share of a language's texts whose entropy sets its limit; the others may be mislabelled or garbled.
 USUAL = 0.9
-#: Where a language has more text than that, no document gives more letters than one part in so many.
+#: Where a language has more text than that, texts over one part in so many are left to ``FEWEST``.
 SAMPLE_PARTS = 64
+#: About so many documents of any length are fitted on in each language, at least.
+FEWEST = 5
 
 
 def _letters(texts: pa.Array) -> CodedTexts:
@@ -112,6 +115,7 @@ class LanguageModels:
         lowest = bits.min(1)
         score = 1 / np.exp(self.sharpness * (lowest[:, None] - bits)).sum(1)
         odd = lowest > self.limits[best] + 4 * self.spread[best] / np.sqrt(np.maximum(letters, 1))
+        none |= ~pc.fill_null(pc.match_substring_regex(texts.cast(pa.string()), r"\pL"), False).to_numpy(zero_copy_only=False)
         names = np.array(self.names, object)[best]
         names[none] = UNKNOWN
         return names, np.where(none, 0.0, score), none | odd
@@ -198,24 +202,24 @@ def _calibrate(models: LanguageModels, texts: dict[str, pa.Array]) -> None:
 def language_models(docs: DataFrame, most_bytes: int = SAMPLE_BYTES) -> LanguageModels:
     """Models of every ``lang`` value, fitted on a bounded sample outside the held-out quarter of ids.
 
-    Long texts give only their beginning where a language has more text than it
-    needs, so they cannot take the place of all others.  Each language gives at
-    least the document whose id has the least hash.
+    Texts are always whole.  Where a language has more text than it needs, its documents
+    are taken by the hash of their id: short ones up to ``most_bytes``, so that a few very
+    long texts cannot take the place of all others, and a few of any length.
     """
     known = docs.select("doc_id", "lang", "text").where(
         (fold("doc_id", 4) != 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    begin, step = F.substring("text", 1, max(1, most_bytes // SAMPLE_PARTS)), F.pmod(F.xxhash64("doc_id"), F.lit(STEPS))
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("whole"),
-                                      F.sum(F.octet_length(begin)).alias("begins"), F.min(step).alias("least")).collect()
-    chosen, text = F.lit(False), F.col("text")
-    for lang, whole, begins, least in sizes:
+    size, step = F.octet_length("text"), F.pmod(F.xxhash64("doc_id"), F.lit(STEPS))
+    short = size <= max(1, most_bytes // SAMPLE_PARTS)
+    sizes = known.groupBy("lang").agg(F.sum(size).alias("whole"), F.sum(F.when(short, size).otherwise(0)).alias("short"),
+                                      F.count("*").alias("texts"), F.min(step).alias("least")).collect()
+    chosen = F.lit(False)
+    for lang, whole, in_short, texts, least in sizes:
         own = F.col("lang") == lang
         if whole > most_bytes:
-            chosen |= own & (step < max(int(STEPS * min(1.0, most_bytes / begins)), least + 1))
-            text = F.when(own, begin).otherwise(text)
-        else:
-            chosen |= own
-    rows = known.where(chosen).withColumn("text", text).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+            own &= (short & (step < int(STEPS * min(1.0, most_bytes / max(1, in_short))))) | (
+                step < max(STEPS * FEWEST // texts, least + 1))
+        chosen |= own
+    rows = known.where(chosen).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     return fit_languages({lang: pa.concat_arrays(rows.filter(pc.equal(rows["lang"], lang))["text"].chunks
                                                  or [pa.array([], pa.string())]) for lang, *_ in sizes})
 

@@ -25,12 +25,12 @@ def test_a_very_long_text_does_not_keep_its_language_from_being_learned(document
 
 def test_odd_rows_are_undetermined_or_rejected(documents):
     models = fit_languages({lang: pa.array([sentence(lang, 40, k) for k in range(100)]) for lang in ("en", "de")})
-    docs = documents([(1, None), (2, ""), (3, "123 ?!"), (4, "щука жыла " * 40), (5, sentence("en", 40, 999))])
+    docs = documents([(1, None), (2, ""), (3, "123 ?!"), (6, "\u0301\u0308 \u0301"), (5, sentence("en", 40, 999)), (4, "щука жыла " * 40), (5, sentence("en", 40, 999))])
     named = {r.doc_id: r for r in with_language(docs.withColumn("held_out", F.lit(True)), models).collect()}
-    assert [named[k].lang_pred for k in (1, 2, 3)] == ["und"] * 3
+    assert [named[k].lang_pred for k in (1, 2, 3, 6)] == ["und"] * 4
     assert [named[k].rejected for k in (1, 2, 3, 4, 5)] == [True] * 4 + [False]
     kept = keep_known_languages(docs.withColumnRenamed("source", "rejected"), models)
-    assert [r.doc_id for r in kept.collect()] == [5] and kept.columns[3] == "rejected"
+    assert [r.doc_id for r in kept.collect()] == [5, 5] and kept.columns[3] == "rejected"
 
 
 def test_a_few_mislabelled_texts_do_not_lift_the_limit():
