@@ -13,6 +13,7 @@ from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
 from quayside.plans import subquery_reports as sub
 from quayside.streaming import ledger as stream
+from quayside.streaming import orders as order_stream
 
 REPORTS = {
     # filter, join, paging and rollup reports
@@ -122,6 +123,7 @@ REPORTS = {
     # streaming
     "streaming_monthly_totals": stream.streaming_monthly_totals,
     "streaming_stock_on_hand": stream.streaming_stock_on_hand,
+    "streaming_uninvoiced_orders": order_stream.streaming_uninvoiced_orders,
 }
 
 ORACLE_SQL = {
@@ -180,6 +182,7 @@ ORACLE_SQL = {
     "link_checks": quality.LINK_CHECKS_SQL,
     "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,
     "streaming_stock_on_hand": stream.STREAMING_STOCK_ON_HAND_SQL,
+    "streaming_uninvoiced_orders": order_stream.STREAMING_UNINVOICED_ORDERS_SQL,
 }
 
 ORDERED = {

@@ -12,6 +12,7 @@ from quayside.sources import Tables
 from quayside.streaming import streaming_monthly_totals, streaming_stock_on_hand
 from tests.conftest import rows_of, run_oracle, same_rows
 from quayside.streaming.ledger import STREAMING_MONTHLY_TOTALS_SQL
+from quayside.streaming.orders import STREAMING_UNINVOICED_ORDERS_SQL, streaming_uninvoiced_orders
 
 
 def _land(folder, table, part, arrow_table):
@@ -69,3 +70,18 @@ def test_stream_reads_the_path_that_the_catalog_names(spark, folder_tiny, folder
     same_rows(rows_of(streaming_monthly_totals(spark, tables)), run_oracle(STREAMING_MONTHLY_TOTALS_SQL, folder_sf001))
     with pytest.raises(ValueError, match="DataFrame"):
         streaming_monthly_totals(spark, Tables.of(spark, customer_transactions=tables.customer_transactions))
+
+
+@pytest.mark.parametrize("ahead", ["sales_orders", "invoices"])
+def test_orders_and_invoices_may_run_ahead_of_each_other(spark, folder_sf001, tmp_path, ahead):
+    """One stream arrives whole and with repeats before a restart, the other in parts after it."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    behind = {"sales_orders": "invoices", "invoices": "sales_orders"}[ahead]
+    whole, late = (pq.read_table(os.path.join(folder_sf001, f"{t}.parquet")) for t in (ahead, behind))
+    _land(landing, ahead, 0, whole)
+    _land(landing, ahead, 1, whole.slice(0, 40))
+    _land(landing, behind, 0, late.slice(len(late) // 2))
+    streaming_uninvoiced_orders(spark, landing, state_dir=state, max_files_per_trigger=1)
+    _land(landing, behind, 1, late.slice(0, len(late) // 2))
+    final = streaming_uninvoiced_orders(spark, landing, state_dir=state, max_files_per_trigger=1)
+    same_rows(rows_of(final), run_oracle(STREAMING_UNINVOICED_ORDERS_SQL, folder_sf001))
