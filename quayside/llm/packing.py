@@ -40,6 +40,8 @@ VOCABULARY = "word_bpe_49k.json"
 MOST_KEPT = 400_000
 #: Small letters that normalization leaves as they are; a word of them is not split.
 SINGLE_WORD = "^[a-zß-öø-ÿ]+$"
+#: All bytes of such words and of ASCII words in small letters.
+READS = bytes([*range(65), *range(91, 128), *"".join(map(chr, range(0xDF, 0x100))).encode()])
 
 
 class WordTokenizer:
@@ -50,27 +52,25 @@ class WordTokenizer:
     another make go through the tokenizers library.
     """
 
-    def __init__(self, held: str):
-        self.held, self.tokenizer = held, None
+    def __init__(self, text: str):
+        self.text, self.tokenizer, self.automaton, self.parts = text, None, None, None
+        held = json.loads(text)
+        model, splits = held["model"], (held.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        steps = [n["type"] for n in (held.get("normalizer") or {}).get("normalizers", [])]
+        if model.get("end_of_word_suffix") and steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("behavior") == "Removed":
+            merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+            self.parts = splits[0]["pattern"]["Regex"]
+            self.automaton = MergeAutomaton(model["vocab"], merges, {}, model["end_of_word_suffix"], READS)
 
     def __getstate__(self) -> dict:
-        return {"held": self.held, "tokenizer": None}
+        return self.__dict__ | {"tokenizer": None, "known": None}
 
     def _build(self) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(self.held)
+        self.tokenizer = Tokenizer.from_str(self.text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        held = json.loads(self.held)
-        model, splits = held["model"], (held.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        steps = [n["type"] for n in (held.get("normalizer") or {}).get("normalizers", [])]
-        self.automaton = None
-        if model.get("end_of_word_suffix") and steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("behavior") == "Removed":
-            merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-            self.automaton = MergeAutomaton(model["vocab"], merges, {}, model["end_of_word_suffix"])
-            self.automaton.build()
-            self.parts = regex.compile(splits[0]["pattern"]["Regex"])
         self.known: dict[str, bytes] = {}  # ids of 4 bytes each
 
     def _learn(self, words: list[str], together: int = 5000) -> None:
@@ -95,7 +95,8 @@ class WordTokenizer:
 
     def _by_automaton(self, single: pa.StringArray, others: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The same for words of plain letters, and then other ASCII words."""
-        parts = [self.parts.findall(w) for w in pc.ascii_lower(others).to_pylist()]
+        split = regex.compile(self.parts)
+        parts = [split.findall(w) for w in pc.ascii_lower(others).to_pylist()]
         words = pa.concat_arrays([single, pa.array([p for own in parts for p in own], pa.string())])
         if not len(words):
             return np.empty(0, np.uint32), np.zeros(len(others), np.int64)

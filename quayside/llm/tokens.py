@@ -52,71 +52,75 @@ class MergeAutomaton:
     """Tokens as arcs between states, built from a vocabulary and its ordered merges.
 
     Where a vocabulary marks the ends of words by a ``suffix``, a word's last byte is a
-    symbol of its own, 256 higher.
+    symbol of its own, 256 higher.  Where the words to come hold only some bytes, ``reads``
+    names them and keeps the tables small.
     """
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int], suffix: str = ""):
-        self.vocabulary, self.merges, self.special, self.suffix = vocabulary, merges, special, suffix
-        self.ready = False
-
-    def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "merges": self.merges, "special": self.special, "suffix": self.suffix, "ready": False}
-
-    def build(self) -> None:
-        """Adds the gadgets of all merges, and a table of the tokens' symbols to read words by."""
-        if self.ready:
-            return
-        letters = byte_letters()
-        size = max([*self.vocabulary.values(), *self.special.values()], default=-1) + 1
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int],
+                 suffix: str = "", reads: bytes = bytes(range(256))):
+        """Adds the gadgets of all merges, and the tree of the tokens' symbols by which words are read."""
+        letters, self.special = byte_letters(), special
+        size = max([*vocabulary.values(), *special.values()], default=-1) + 1
         self.labels, spelled = [b""] * size, {}
-        for token, number in self.vocabulary.items():
-            ends = bool(self.suffix) and token.endswith(self.suffix)
-            own = [letters[c] for c in (token[: -len(self.suffix)] if ends else token)]
+        for token, number in vocabulary.items():
+            ends = bool(suffix) and token.endswith(suffix)
+            own = [letters[c] for c in (token[: -len(suffix)] if ends else token)]
             self.labels[number] = bytes(own)
             spelled[number] = [*own[:-1], own[-1] + 256] if ends and own else own
-        for token, number in self.special.items():
+        for token, number in special.items():
             self.labels[number] = token.encode()
         self.born, self.left, self.right, self.sizes = np.zeros((4, size), np.int64)
         for number, own in spelled.items():
             self.sizes[number] = len(own)
-        used = [self.vocabulary[c + end] for c in letters for end in {"", self.suffix} if c + end in self.vocabulary]
-        cut = np.empty((len(self.merges), 2), np.int64)
-        for time, (u, v) in enumerate(self.merges, 1):
-            one, two, merged = self.vocabulary[u], self.vocabulary[v], self.vocabulary[u + v]
+        used = [vocabulary[c + end] for c in letters for end in {"", suffix} if c + end in vocabulary]
+        cut = np.empty((len(merges), 2), np.int64)
+        for time, (u, v) in enumerate(merges, 1):
+            one, two, merged = vocabulary[u], vocabulary[v], vocabulary[u + v]
             self.born[merged], self.left[merged], self.right[merged] = time, one, two
             cut[time - 1] = one * size + two, time
             used.append(merged)
         self.cut, self.cut_at = cut[np.argsort(cut[:, 0])].T
-        self._read_by([(spelled[token], token) for token in used])
-        self.pairs, self.answers = np.full(1 << KNOWN_BITS, -1, np.int64), np.zeros(1 << KNOWN_BITS, bool)
-        self.ready = True
+        self._read_by([(spelled[token], token) for token in used if set(self.labels[token]) <= set(reads)])
+        self.steps = None
 
     def _read_by(self, tokens: list[tuple[list[int], int]]) -> None:
-        """Sets, per node of the tree of all tokens and next symbol, the node it leads to; 0 where it leads nowhere."""
-        tree: list[dict[int, int]] = [{}]
+        """Lists the steps (node, symbol, next node) of the tree of all tokens, and the token that each node spells."""
+        tree: dict[tuple[int, int], int] = {}
         ends = [-1]
         for symbols, token in tokens:
             node = 0
             for symbol in symbols:
-                if symbol not in tree[node]:
-                    tree[node][symbol] = len(tree)
-                    tree.append({})
+                if (node, symbol) not in tree:
+                    tree[node, symbol] = len(ends)
                     ends.append(-1)
-                node = tree[node][symbol]
+                node = tree[node, symbol]
             ends[node] = token
-        inner = np.array([bool(node) for node in tree])
+        origins, symbols = np.array(list(tree), np.int64).reshape(-1, 2).T
+        inner = np.bincount(origins, minlength=len(ends)) > 0
         order = np.argsort(~inner, kind="stable")  # nodes that go on stand first, and only they need a row
-        number = np.empty(len(tree), np.int32)
-        number[order] = np.arange(len(tree))
+        number = np.empty(len(ends), np.int32)
+        number[order] = np.arange(len(ends))
         self.token_at = np.array(ends)[order]
-        self.steps = np.zeros((max(1, inner.sum()), 512 if self.suffix else 256), np.int32)
-        for node in np.flatnonzero(inner).tolist():
-            self.steps[number[node], list(tree[node])] = number[list(tree[node].values())]
+        self.known_symbols, column = np.unique(symbols, return_inverse=True)
+        self.tree = number[origins], column.astype(np.int32) + 1, number[np.fromiter(tree.values(), np.int64, len(tree))]
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"steps": None, "pairs": None, "answers": None}
+
+    def build(self) -> None:
+        """Makes the large tables, which do not travel with the automaton."""
+        if self.steps is not None:
+            return
+        self.column = np.zeros(512, np.int32)  # symbols that no token has lead nowhere
+        self.column[self.known_symbols] = np.arange(len(self.known_symbols)) + 1
+        self.steps = np.zeros((int(self.tree[0].max(initial=0)) + 1, len(self.known_symbols) + 1), np.int32)
+        self.steps[self.tree[0], self.tree[1]] = self.tree[2]
+        self.pairs, self.answers = np.full(1 << KNOWN_BITS, -1, np.int64), np.zeros(1 << KNOWN_BITS, bool)
 
     def _follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Per pair of tokens, whether the state that ``a`` leads to has an arc ``b``."""
         found, at = np.zeros(len(a), bool), np.arange(len(a))
-        before = np.full(len(a), len(self.merges) + 1)
+        before = np.full(len(a), len(self.cut) + 1)
         while len(at):
             pair = a * len(self.born) + b
             place = np.minimum(np.searchsorted(self.cut, pair), len(self.cut) - 1) if len(self.cut) else None
@@ -150,11 +154,12 @@ class MergeAutomaton:
 
         Word k is ``symbols[begins[k]:begins[k + 1]]``.
         """
-        word = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+        self.build()
+        columns, word = self.column[symbols], np.repeat(np.arange(len(begins) - 1), np.diff(begins))
         ends, at, node, found = begins[1:][word], np.arange(len(symbols)), np.zeros(len(symbols), np.int32), []
         depth = 0
         while len(at):  # every token that starts anywhere, one symbol longer each time
-            node = self.steps[node, symbols[at + depth]]
+            node = self.steps[node, columns[at + depth]]
             token = self.token_at[node]
             whole = (node > 0) & (token >= 0)
             found.append((at[whole], at[whole] + depth, token[whole]))
@@ -205,7 +210,6 @@ class MergeAutomaton:
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each whole text, special tokens included where the text spells them."""
-        self.build()
         plain = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
         spelled = np.zeros(len(plain), bool)
         for token in self.special:
@@ -224,7 +228,6 @@ class MergeAutomaton:
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text whose bytes the tokens' arcs are labelled with; broken characters become U+FFFD."""
-        self.build()
         return b"".join(map(self.labels.__getitem__, tokens.tolist())).decode("utf-8", "replace")
 
 
