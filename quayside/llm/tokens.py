@@ -37,6 +37,8 @@ VOCABULARY = "byte_bpe_50k.json"
 SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 #: A table of 2 to this power entries keeps whether tokens may follow each other.
 KNOWN_BITS = 21
+#: Words are encoded together up to about so many symbols, which bounds the memory that takes.
+SYMBOLS_TOGETHER = 1 << 16
 #: First bytes of white-space characters outside ASCII.
 _WIDE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -155,6 +157,16 @@ class MergeAutomaton:
         Word k is ``symbols[begins[k]:begins[k + 1]]``.
         """
         self.build()
+        tokens, places, at, done = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], 0, 0
+        while at < len(begins) - 1:
+            stop = max(at + 1, int(np.searchsorted(begins, begins[at] + SYMBOLS_TOGETHER, "right")) - 1)
+            own, begin = self._encode_some(symbols[begins[at] : begins[stop]], begins[at : stop + 1] - begins[at])
+            tokens.append(own.astype(np.int32))
+            places.append(begin[1:] + done)
+            at, done = stop, done + len(own)
+        return np.concatenate(tokens), np.concatenate(places)
+
+    def _encode_some(self, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         columns, word = self.column[symbols], np.repeat(np.arange(len(begins) - 1), np.diff(begins))
         ends, at, node, found = begins[1:][word], np.arange(len(symbols)), np.zeros(len(symbols), np.int32), []
         depth = 0
