@@ -30,6 +30,8 @@ AGAIN = BUCKETS
 GRAM_SIZES = (3, 4, 5)
 #: About how many labelled documents the model is fitted on, at most.
 SAMPLE_DOCS = 3000
+#: Bytes of text whose features are worked out together while fitting.
+FIT_BYTES = 1 << 19
 
 
 def _features(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +91,16 @@ def _documents(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield distinct.astype(np.int32), (weights / max(1, weights.sum())).astype(np.float32)
 
 
+def _held_documents(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All of ``_documents``, read slice by slice and held in few large arrays, which leave no gaps in memory."""
+    held = []
+    for run in text_slices(texts, FIT_BYTES):
+        buckets, shares = zip(*_documents(texts.slice(*run)))
+        ends = np.cumsum([len(own) for own in buckets])[:-1]
+        held += zip(np.split(np.concatenate(buckets), ends), np.split(np.concatenate(shares), ends))
+    return held
+
+
 def fit_quality(texts: pa.Array, good: np.ndarray, size: int = 8, passes: int = 12,
                 rate: float = 1.0, seed: int = 7) -> QualityModel:
     """Fits vectors and softmax by gradient descent, one document at a time.
@@ -98,7 +110,7 @@ def fit_quality(texts: pa.Array, good: np.ndarray, size: int = 8, passes: int =
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS + 1, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    documents = list(_documents(texts))
+    documents = _held_documents(texts)
     steps, step = passes * len(documents), 0
     for _ in range(passes):
         for k in random.permutation(len(documents)):
