@@ -1,20 +1,21 @@
-"""Classes of nearly equal texts: at least 0.8 of their five-word shingles in common.
+"""Classes of nearly equal texts: a probability Jaccard similarity of at least 0.8 between their five-word shingles.
 
 1. ProbMinHash gives each text a signature.  Every shingle sends arrivals to
    random places of the signature, as a Poisson process; each place keeps the
    earliest, and a shingle stops once its next arrival comes too late for all.
-   All distinct shingles weigh the same, as they do in the exact comparison.
+   A shingle weighs as much as it occurs, so it arrives that much faster.
 2. Texts that agree in a whole band of their signatures become candidates.  Each
    is tied only to the least text of the band's bucket, so buckets of any size
    give one row per text; connected candidates form a cluster.
-3. Inside a cluster, texts are compared exactly by their sets of shingles, every
+3. Inside a cluster, texts are compared exactly by the same weights, every
    two that do not belong together yet: a class needs no link twice.  Clusters of
-   more than ``CHUNK`` texts are first handled in chunks, whose classes go on with
+   more than ``CHUNK`` shingles are first handled in chunks, whose classes go on with
    some members each and meet again.  That joins most texts cheaply; then whatever
    lies outside a cluster's largest class meets all its texts, chunk by chunk.
 
-Equal texts are compared once.  NULL texts count as empty, and all texts without
-words that are equal form a class.
+Where no shingle repeats, the measure is the plain share of common shingles.  Equal
+texts are compared once.  NULL texts count as empty, and all texts without words that
+are equal form a class.  An empty table gives no classes.
 """
 
 from __future__ import annotations
@@ -26,23 +27,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.components import components
 from quayside.llm.tables import broadcast_if_small, corpus_table, whole_text, written
 from quayside.llm.words import code_words, mixed, spelled, text_slices, word_keys
+from quayside.operators.components import components
 
 SHINGLE = 5
 SIMILARITY = 0.8
+ROUNDING = 1e-6
 BANDS, ROWS = 32, 8
 PLACES = BANDS * ROWS
-CHUNK = 2048
+#: About how many shingles are compared in one task, unless a single text has more.
+CHUNK = 1 << 20
 #: Members of a class that go on to meet those of other chunks, before the rest is compared.
 LEADERS = 64
 #: Shingles are first compared by this many of their highest bits.
 COARSE = 20
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, the hashes of its distinct shingles in order.
+def shingle_lists(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, the hashes of all its shingles in order, repeated ones side by side.
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
@@ -58,28 +61,31 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
             found = runs[begin : end - SHINGLE + 1]
         else:
             found = mixed(keys[begin:end].cumsum()[-1:] * np.uint64(end - begin + 1))
-        out.append(np.unique(found))
+        out.append(np.sort(found))
     return out
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """ProbMinHash signatures, one row of PLACES shingle marks per set; a set without shingles has zeros."""
-    sizes = np.array([len(keys) for keys in sets], np.int64)
-    text = np.repeat(np.arange(len(sets)), sizes)
-    keys = np.concatenate(sets or [np.empty(0, np.uint64)])
-    first = np.full((len(sets), PLACES), np.iinfo(np.uint64).max)
+def signatures(lists: list[np.ndarray]) -> np.ndarray:
+    """ProbMinHash signatures, one row of PLACES shingle marks per text; a text without shingles has zeros."""
+    sizes = np.array([len(keys) for keys in lists], np.int64)
+    text = np.repeat(np.arange(len(lists)), sizes)
+    keys = np.concatenate(lists or [np.empty(0, np.uint64)])
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(keys)])
+    weight = np.diff(np.append(starts, len(keys))).astype(float)
+    keys, text = keys[starts], text[starts]
+    first = np.full((len(lists), PLACES), np.iinfo(np.uint64).max)
     flat, time, turn = first.reshape(-1), np.zeros(len(keys)), 0
     while len(keys):
         turn += 1
         drawn = mixed(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
-        time = time - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
+        time = time - np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weight
         place = text * PLACES + (mixed(drawn) % np.uint64(PLACES)).astype(np.int64)
         arrival = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
         np.minimum.at(flat, place, arrival | (keys & np.uint64(0xFFFFFFFF)))
         own, back = np.unique(text, return_inverse=True)
         latest = (first[own].max(1) >> np.uint64(32))[back]
         early = (arrival >> np.uint64(32)) < latest
-        keys, text, time = keys[early], text[early], time[early]
+        keys, text, time, weight = keys[early], text[early], time[early], weight[early]
     return np.where(sizes[:, None] > 0, first & np.uint64(0xFFFFFFFF), 0).astype(np.uint32)
 
 
@@ -105,43 +111,54 @@ def _signed(docs: DataFrame) -> DataFrame:
                 seen.add(key)
             for start, count in text_slices(batch["text"]):
                 own = new[start : start + count]
-                sets = shingle_sets(batch["text"].slice(start, count).filter(pa.array(own)))
-                rows = [(None, None)] * count
-                for k, band, shingles in zip(np.flatnonzero(own).tolist(), _bands(signatures(sets)), sets):
-                    rows[k] = (band if len(shingles) else None, (shingles >> np.uint64(32)).astype("<u4").tobytes())
-                bands, held = zip(*rows)
+                lists = shingle_lists(batch["text"].slice(start, count).filter(pa.array(own)))
+                rows = [(None, None, None)] * count
+                for k, band, shingles in zip(np.flatnonzero(own).tolist(), _bands(signatures(lists)), lists):
+                    rows[k] = (band if len(shingles) else None, (shingles >> np.uint64(32)).astype("<u4").tobytes(), len(shingles))
+                bands, held, sizes = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(start, count), batch["key"].slice(start, count),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(held, pa.binary())],
-                    ["doc_id", "key", "bands", "shingles"])
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(held, pa.binary()), pa.array(sizes, pa.int64())],
+                    ["doc_id", "key", "bands", "shingles", "size"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, key long, bands array<long>, shingles binary")
+    return docs.mapInArrow(sign, f"doc_id {kind}, key long, bands array<long>, shingles binary, size long")
 
 
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
-    """Jaccard similarity of two ordered sets."""
+    """Probability Jaccard similarity of two ordered lists of shingles, or 0 where it can't reach SIMILARITY.
+
+    It adds up, over common shingles i, 1 / sum over all j of max(a[j] / a[i], b[j] / b[i]), where
+    a and b are the weights in the two texts.  In order of a[j] / b[j], the second part is the
+    larger one for all j before i, and the first from i on.
+    """
     if len(one) > len(other):
         one, other = other, one
-    if len(one) < SIMILARITY * len(other):
+    if (other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum() < SIMILARITY * len(one) - ROUNDING:
         return 0.0
-    both = (other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum()
-    return both / (len(one) + len(other) - both)
+    keys, of = np.unique(np.concatenate([one, other]), return_inverse=True)
+    a = np.bincount(of[: len(one)], minlength=len(keys)).astype(float)
+    b = np.bincount(of[len(one) :], minlength=len(keys)).astype(float)
+    order = np.argsort(a / np.maximum(b, 1e-300), kind="stable")
+    a, b = a[order], b[order]
+    before, after, both = b.cumsum() - b, a[::-1].cumsum()[::-1], (a > 0) & (b > 0)
+    return float((1 / (after[both] / a[both] + before[both] / b[both])).sum())
 
 
-def link_texts(sets: list[np.ndarray], classes: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links between places in ``sets`` that join all similar texts, and the classes they then form.
+def link_texts(lists: list[np.ndarray], classes: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between places in ``lists`` that join all similar texts, and the classes they then form.
 
     Texts of one class in ``classes`` belong together already.  Each text outside
     the largest class is compared with all others, so no two texts stay apart
-    uncompared.  Equal highest bits of shingles bound what two texts can share;
-    only where that reaches far enough are the shingles themselves compared.
+    uncompared.  Two texts can't be more similar than the share of one that occurs in
+    the other.  Equal highest bits of shingles bound that share; only where it reaches
+    far enough are the shingles themselves compared.
     """
     names, own = np.unique(classes, return_inverse=True)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    coarse = np.concatenate(sets) >> np.uint32(32 - COARSE)
+    sizes = np.array([len(s) for s in lists], np.int64)
+    coarse = np.concatenate(lists) >> np.uint32(32 - COARSE)
     begins, mark = np.cumsum(sizes) - sizes, np.zeros(1 << COARSE, np.uint8)
-    waiting, links = np.ones(len(sets), bool), []
+    waiting, links = np.ones(len(lists), bool), []
     while len(left := np.flatnonzero(waiting & (own != np.bincount(own).argmax()))):
         k = left[0]
         waiting[k] = False
@@ -149,25 +166,23 @@ def link_texts(sets: list[np.ndarray], classes: np.ndarray) -> tuple[list[tuple[
         mark[mine] = 1
         most = np.add.reduceat(mark[coarse], begins, dtype=np.int64)
         mark[mine] = 0
-        near = (most >= SIMILARITY * np.maximum(sizes, sizes[k]) - 1e-6) & (own != own[k])
+        near = (most >= SIMILARITY * sizes - ROUNDING) & (own != own[k])
         for other in np.flatnonzero(near).tolist():
-            if own[other] != own[k] and similarity(sets[k], sets[other]) >= SIMILARITY:
+            if own[other] != own[k] and similarity(lists[k], lists[other]) >= SIMILARITY - ROUNDING:
                 links.append((k, other))
                 own[own == own[other]] = own[k]
     return links, names[own]
 
 
 def _linked(groups: DataFrame) -> DataFrame:
-    """Rows (cluster, a, b) for links inside groups, and (cluster, a, NULL, class) for members that stand for a class."""
+    """Rows (cluster, a, b) for links inside groups, and (cluster, a, NULL, class, size) for members that stand for a class."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def done() -> pa.RecordBatch:
-            group = {row[1]: row for row in held}
-            keys = np.array(list(group), np.int64)
-            links, classes = link_texts([np.frombuffer(r[2], "<u4") for r in group.values()],
-                                        np.array([r[3] for r in group.values()], np.int64))
+            keys, lists = np.array([r[1] for r in held], np.int64), [np.frombuffer(r[2], "<u4") for r in held]
+            links, classes = link_texts(lists, np.array([r[3] for r in held], np.int64))
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             order = np.argsort(classes, kind="stable")
             _, first, sizes = np.unique(classes[order], return_index=True, return_counts=True)
@@ -175,34 +190,38 @@ def _linked(groups: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array([held[0][4]] * (len(a) + len(stand)), pa.int64()), pa.array(np.append(keys[a], keys[stand])),
                  pa.array([*keys[b].tolist(), *[None] * len(stand)], pa.int64()),
-                 pa.array([*[None] * len(a), *classes[stand].tolist()], pa.int64())], ["cluster", "a", "b", "class"])
+                 pa.array([*[None] * len(a), *classes[stand].tolist()], pa.int64()),
+                 pa.array([*[None] * len(a), *(len(lists[k]) for k in stand)], pa.int64())], ["cluster", "a", "b", "class", "size"])
 
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("group", "key", "shingles", "class", "cluster"))):
                 if held and row[0] != held[0][0]:
                     yield done()
                     held.clear()
-                held.append(row)
+                if not held or row[1] != held[-1][1]:  # equal texts of several partitions lie side by side
+                    held.append(row)
         if held:
             yield done()
 
     return (groups.repartition("group").sortWithinPartitions("group", "key")
-            .mapInArrow(link, "cluster long, a long, b long, class long"))
+            .mapInArrow(link, "cluster long, a long, b long, class long, size long"))
 
 
 def _candidate_clusters(texts: DataFrame) -> DataFrame:
-    """Rows (key, cluster) of all texts that share a band with another text."""
+    """Rows (key, cluster, size) of all texts that share a band with another text."""
     bands = texts.where(F.col("bands").isNotNull()).select("key", F.explode("bands").alias("band"))
     buckets = (bands.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"))
                .where("least != most").select("band", "least"))
     ties = bands.join(buckets, "band").where("key != least").select(F.col("key").alias("a"), F.col("least").alias("b"))
     hung = components(ties)
-    return written(hung.select(F.col("a").alias("key"), F.col("b").alias("cluster"))
-                   .unionByName(hung.select(F.col("b").alias("key"), F.col("b").alias("cluster")).distinct()))
+    clusters = (hung.select(F.col("a").alias("key"), F.col("b").alias("cluster"))
+                .unionByName(hung.select(F.col("b").alias("key"), F.col("b").alias("cluster")).distinct()))
+    sizes = texts.where(F.col("size").isNotNull()).groupBy("key").agg(F.max("size").alias("size"))
+    return written(clusters.join(sizes, "key"))
 
 
-def _chunks(count: str) -> Column:
-    return F.ceil(F.col(count) / CHUNK).cast("int")
+def _chunks(size: str) -> Column:
+    return F.ceil(F.col(size) / CHUNK).cast("int")
 
 
 def _links(texts: DataFrame) -> DataFrame:
@@ -212,7 +231,7 @@ def _links(texts: DataFrame) -> DataFrame:
     members, links, turn, left = every.withColumn("class", F.col("key")), None, 0, None
     while True:
         turn += 1
-        sizes = members.groupBy("cluster").count().select("cluster", _chunks("count").alias("chunks"))
+        sizes = members.groupBy("cluster").agg(F.sum("size").alias("all")).select("cluster", _chunks("all").alias("chunks"))
         if turn == 1:
             large = written(sizes.where("chunks > 1").select("cluster"))
         rows = members.join(sizes, "cluster").withColumn(
@@ -223,7 +242,7 @@ def _links(texts: DataFrame) -> DataFrame:
         links = new if links is None else links.unionByName(new)
         if not waiting or left is not None and waiting > 0.8 * left:
             break
-        members = written(found.where("b is null").select(F.col("a").alias("key"), "cluster", "class")
+        members = written(found.where("b is null").select(F.col("a").alias("key"), "cluster", "class", "size")
                           .join(sizes.where("chunks > 1").select("cluster"), "cluster", "left_semi"))
         left = waiting
     if large.isEmpty():
@@ -236,11 +255,11 @@ def _links(texts: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """Groups in which every two members of a cluster meet, unless both are in its largest class."""
     roots = components(links).select(F.col("a").alias("key"), F.col("b").alias("root"))
-    rows = written(members.join(roots, "key", "left").select("cluster", "key", F.coalesce("root", "key").alias("class")))
-    classes = rows.groupBy("cluster", "class").count()
-    sizes = classes.groupBy("cluster").agg(F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("all")).select(
-        "cluster", F.col("most.class").alias("largest"), F.col("most.count").alias("inside"),
-        (F.col("all") - F.col("most.count")).alias("outside")).where("outside > 0")
+    rows = written(members.join(roots, "key", "left").select("cluster", "key", "size", F.coalesce("root", "key").alias("class")))
+    classes = rows.groupBy("cluster", "class").agg(F.sum("size").alias("size"))
+    sizes = classes.groupBy("cluster").agg(F.max(F.struct("size", "class")).alias("most"), F.sum("size").alias("all")).select(
+        "cluster", F.col("most.class").alias("largest"), F.col("most.size").alias("inside"),
+        (F.col("all") - F.col("most.size")).alias("outside")).where("outside > 0")
     inside, outside = F.col("class") == F.col("largest"), _chunks("outside")
     own = F.pmod(F.xxhash64("key"), F.when(inside, _chunks("inside")).otherwise(outside)).cast("int")
     met = F.when(inside, outside).otherwise(outside + _chunks("inside"))

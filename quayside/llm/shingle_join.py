@@ -31,9 +31,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.components import components
 from quayside.llm.tables import broadcast_if_small, corpus_table, shared, whole_text, written
 from quayside.llm.words import code_words, mixed, spelled, text_slices, word_keys
+from quayside.operators.components import components
 
 SHINGLE = 5
 #: Texts link when 100 times what they share reaches this many times what they hold together.

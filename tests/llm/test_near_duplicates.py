@@ -1,19 +1,25 @@
 """Classes of near duplicates against all pairs of made-up texts."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from quayside.llm import near_duplicates
-from quayside.llm.components import components
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from quayside.operators.components import components
 from tests.llm.conftest import sentence
 
 
-def shingles(text) -> frozenset:
+def shingles(text) -> Counter:
     words = (text or "").split()
-    return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
+    return Counter(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else Counter()
+
+
+def likeness(a: Counter, b: Counter) -> float:
+    """Probability Jaccard similarity, straight from its definition."""
+    return sum(1 / sum(max(a[j] / a[i], b[j] / b[i]) for j in a | b) for i in a & b)
 
 
 def classes(rows) -> set:
@@ -23,11 +29,10 @@ def classes(rows) -> set:
     def find(k):
         return k if root[k] == k else find(root[k])
 
-    sets = [shingles(text) for _, text in rows]
+    counts = [shingles(text) for _, text in rows]
     for a in range(len(rows)):
         for b in range(a):
-            both = len(sets[a] & sets[b])
-            if (rows[a][1] or "") == (rows[b][1] or "") or both and both / len(sets[a] | sets[b]) >= 0.8:
+            if (rows[a][1] or "") == (rows[b][1] or "") or likeness(counts[a], counts[b]) >= 0.8 - 1e-9:
                 root[find(a)] = find(b)
     found = {}
     for k, (doc_id, _) in enumerate(rows):
@@ -47,7 +52,7 @@ def made_up_texts() -> list:
     return rows + [(900, None), (901, ""), (902, "  "), (903, "one two"), (904, "one two"), (905, "one  two")]
 
 
-@pytest.mark.parametrize("chunk", [2048, 4])
+@pytest.mark.parametrize("chunk", [1 << 20, 600])
 def test_classes_equal_all_pairs(documents, monkeypatch, chunk):
     monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     rows, found = made_up_texts(), {}
@@ -57,7 +62,7 @@ def test_classes_equal_all_pairs(documents, monkeypatch, chunk):
     assert {tuple(sorted(ids)) for ids in found.values()} == classes(rows)
 
 
-@pytest.mark.parametrize("chunk", [2048, 50])
+@pytest.mark.parametrize("chunk", [1 << 20, 25_000])
 def test_an_original_joins_hundreds_of_copies_that_differ_from_each_other(documents, monkeypatch, chunk):
     monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     words, copies = [f"word{k}" for k in range(500)], []
@@ -69,11 +74,23 @@ def test_an_original_joins_hundreds_of_copies_that_differ_from_each_other(docume
     assert {(r.class_id, r.class_size) for r in rows} == {(0, 301)}
 
 
-def test_repeated_passages_do_not_part_texts_with_the_same_shingles():
-    words = [f"word{k}" for k in range(40)]
-    plain, repeated = near_duplicates.signatures(near_duplicates.shingle_sets(
-        pa.array([" ".join(words * 2), " ".join(words * 150)])))
-    assert (plain == repeated).all()
+@pytest.mark.parametrize("times", [1, 2, 5, 40])
+def test_signatures_and_comparison_weigh_repeated_shingles_alike(times):
+    words = [f"word{k}" for k in range(400)]
+    texts = [" ".join(words), " ".join(words[:30] * times + words[10:])]
+    lists = near_duplicates.shingle_lists(pa.array(texts))
+    exact = likeness(*map(shingles, texts))
+    found = near_duplicates.similarity(*lists)
+    assert found == pytest.approx(exact) if exact >= 0.8 else found < 0.8
+    one, other = near_duplicates.signatures(lists)
+    assert abs((one == other).mean() - exact) < 0.12
+
+
+def test_very_long_texts_and_columns_that_clash(spark):
+    long = " ".join(f"w{k}" for k in range(200_000))
+    rows = [(1, long, 5, 1, "a"), (2, long + " end", 6, 2, "b"), (3, "short", 7, 3, "c"), (4, "short", 8, 4, "d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, key int, size int, root string")
+    assert sorted(map(tuple, drop_near_duplicates(df).collect())) == [rows[0], rows[2]]
 
 
 def test_one_row_per_class_stays(documents):
