@@ -8,7 +8,8 @@ whose full row order is part of the result.
 
 from __future__ import annotations
 
-from quayside.plans import baskets, direct_reports, forecast, history, ledger, lookups, mart, quality, sales, settlement, sketches, warehouse
+from quayside.plans import accounts, baskets, direct_reports, forecast, history, ledger, lookups, mart, quality, sales, settlement, sketches, tracing
+from quayside.plans import warehouse
 from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
 from quayside.plans import subquery_reports as sub
@@ -114,6 +115,10 @@ REPORTS = {
     "item_demand_forecast": forecast.item_demand_forecast,
     "price_changes_since_last_purchase": history.price_changes_since_last_purchase,
     "negative_stock_periods": history.negative_stock_periods,
+    "customer_statements": accounts.customer_statements,
+    "invoice_ledger_reconciliation": accounts.invoice_ledger_reconciliation,
+    "linked_account_exposure": accounts.linked_account_exposure,
+    "stock_batch_tracing": tracing.stock_batch_tracing,
     "order_value_percentiles": sketches.order_value_percentiles,
     "distinct_buyers_by_dimensions": sketches.distinct_buyers_by_dimensions,
     # data quality
@@ -178,6 +183,10 @@ ORACLE_SQL = {
     "sales_mart_load": mart.SALES_MART_LOAD_SQL,
     "price_changes_since_last_purchase": history.PRICE_CHANGES_SINCE_LAST_PURCHASE_SQL,
     "negative_stock_periods": history.NEGATIVE_STOCK_PERIODS_SQL,
+    "customer_statements": accounts.CUSTOMER_STATEMENTS_SQL,
+    "invoice_ledger_reconciliation": accounts.INVOICE_LEDGER_RECONCILIATION_SQL,
+    "linked_account_exposure": accounts.LINKED_ACCOUNT_EXPOSURE_SQL,
+    "stock_batch_tracing": tracing.STOCK_BATCH_TRACING_SQL,
     "repeated_deliveries": quality.REPEATED_DELIVERIES_SQL,
     "link_checks": quality.LINK_CHECKS_SQL,
     "streaming_monthly_totals": stream.STREAMING_MONTHLY_TOTALS_SQL,
