@@ -9,7 +9,7 @@ whose full row order is part of the result.
 from __future__ import annotations
 
 from quayside.plans import accounts, baskets, direct_reports, forecast, history, ledger, lookups, mart, quality, sales, settlement, sketches, tracing
-from quayside.plans import warehouse
+from quayside.plans import reorders, warehouse
 from quayside.plans import reshape_reports as rsh
 from quayside.plans import select_reports as sel
 from quayside.plans import subquery_reports as sub
@@ -113,6 +113,7 @@ REPORTS = {
     "items_bought_together": baskets.items_bought_together,
     "sales_mart_load": mart.sales_mart_load,
     "item_demand_forecast": forecast.item_demand_forecast,
+    "customer_order_chance": reorders.customer_order_chance,
     "price_changes_since_last_purchase": history.price_changes_since_last_purchase,
     "negative_stock_periods": history.negative_stock_periods,
     "customer_statements": accounts.customer_statements,
